@@ -9,6 +9,7 @@ first and return their summaries.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from learnmart.functions.runtime import DEFAULT_AS_OF
 from learnmart.plans import reports
@@ -202,3 +203,270 @@ def active_learners(spark: SparkSession, source_dir: str, as_of=None, days: int
 def learning_trend(spark: SparkSession, source_dir: str, as_of=None, days: int = 30) -> DataFrame:
     wh = _wh(spark, source_dir, as_of)
     return reports.learning_trend(wh.learning_daily, wh.as_of, days)
+
+
+# Refreshes ------------------------------------------------------------------
+
+def _refresh(spark, source_dir, as_of=None, run_id=None, root=None):
+    from learnmart.plans.refresh import Refresh, new_run_id
+    from learnmart.session import warehouse_root
+    return Refresh(spark, source_dir, root or warehouse_root(spark), run_id or new_run_id(as_of),
+                   as_of)
+
+
+def init_dimensions(spark: SparkSession, source_dir: str, as_of=None, run_id=None,
+                    root=None) -> DataFrame:
+    """Write the four dimensions for a run date; report their row counts."""
+    from learnmart.plans.refresh import DIM_TABLES
+    return _refresh(spark, source_dir, as_of, run_id, root).run(DIM_TABLES, checks=False)
+
+
+def refresh_detail_layer(spark: SparkSession, source_dir: str, as_of=None, run_id=None,
+                         root=None) -> DataFrame:
+    """Write current raw tables and the detail layer; report the detail row counts."""
+    from learnmart.plans.refresh import DETAIL_TABLES, RAW_TABLES
+    return _refresh(spark, source_dir, as_of, run_id, root).run(
+        RAW_TABLES + DETAIL_TABLES, checks=False, report=DETAIL_TABLES)
+
+
+def refresh_summary_layer(spark: SparkSession, source_dir: str, as_of=None, run_id=None,
+                          root=None) -> DataFrame:
+    """Write raw, detail and summary layers; report the summary row counts."""
+    from learnmart.plans.refresh import DETAIL_TABLES, RAW_TABLES, SUMMARY_TABLES
+    return _refresh(spark, source_dir, as_of, run_id, root).run(
+        RAW_TABLES + DETAIL_TABLES + SUMMARY_TABLES, checks=False, report=SUMMARY_TABLES)
+
+
+def refresh_mart_layer(spark: SparkSession, source_dir: str, as_of=None, run_id=None,
+                       root=None) -> DataFrame:
+    """Write raw, detail, summary and mart layers; report the mart row counts."""
+    from learnmart.plans.refresh import DETAIL_TABLES, MART_TABLES, RAW_TABLES, SUMMARY_TABLES
+    return _refresh(spark, source_dir, as_of, run_id, root).run(
+        RAW_TABLES + DETAIL_TABLES + SUMMARY_TABLES + MART_TABLES, checks=False,
+        report=MART_TABLES)
+
+
+def refresh_warehouse(spark: SparkSession, source_dir: str, as_of=None, run_id=None,
+                      root=None) -> DataFrame:
+    """Full refresh of all 20 tables in layer order, then the quality suite."""
+    return _refresh(spark, source_dir, as_of, run_id, root).run()
+
+
+def resume_refresh_warehouse(spark: SparkSession, source_dir: str, run_id: str, as_of=None,
+                             root=None) -> DataFrame:
+    """Finish a stopped refresh: keep its complete tables, rebuild the rest whole."""
+    return _refresh(spark, source_dir, as_of, run_id, root).run(resume=True)
+
+
+# Quality ---------------------------------------------------------------------
+
+def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    from learnmart.plans import quality
+    return quality.null_profile(_wh(spark, source_dir).order_detail)
+
+
+def amount_consistency(spark: SparkSession, source_dir: str, tol="0.01") -> DataFrame:
+    from learnmart.plans import quality
+    return quality.amount_consistency(_wh(spark, source_dir).order_detail, tol)
+
+
+def table_diff_orders_replica(spark: SparkSession, source_dir: str) -> DataFrame:
+    from learnmart.plans import quality
+    wh = _wh(spark, source_dir)
+    return quality.orders_vs_replica_diff(wh.orders, wh.raw("orders_replica"))
+
+
+def diff_stats_orders_replica(spark: SparkSession, source_dir: str) -> DataFrame:
+    from learnmart.plans import quality
+    wh = _wh(spark, source_dir)
+    return quality.orders_vs_replica_stats(wh.orders, wh.raw("orders_replica"), wh.run_ts)
+
+
+def key_parity_orders_replica(spark: SparkSession, source_dir: str) -> DataFrame:
+    from learnmart.plans import quality
+    wh = _wh(spark, source_dir)
+    return quality.orders_key_parity(wh.orders, wh.raw("orders_replica"), wh.run_ts)
+
+
+def quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The four cross-layer checks, each evaluated on its own."""
+    from learnmart.plans import quality
+    wh = _wh(spark, source_dir)
+    return quality.run_suite(spark, quality.suite_checks(wh), wh.run_ts)
+
+
+def reconcile_detail_to_summary(spark: SparkSession, source_dir: str, tol=5) -> DataFrame:
+    from learnmart.plans import quality
+    wh = _wh(spark, source_dir)
+    return quality.detail_to_summary(wh.order_detail, wh.order_summary, tol, wh.run_ts)
+
+
+def reconcile_summary_to_mart(spark: SparkSession, source_dir: str, tol=1) -> DataFrame:
+    from learnmart.plans import quality
+    wh = _wh(spark, source_dir)
+    return quality.summary_to_mart(wh.order_summary, wh.order_daily, tol, wh.run_ts)
+
+
+def layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from learnmart.plans import quality
+    return quality.layer_row_counts(spark, source_dir)
+
+
+def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    from learnmart.plans import quality
+    return quality.key_violations(spark, source_dir)
+
+
+def evaluate_monitors(spark: SparkSession, source_dir: str) -> DataFrame:
+    from learnmart.plans import quality
+    return quality.evaluate_monitors(_wh(spark, source_dir))
+
+
+def reconcile_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from learnmart.plans import quality
+    return quality.reconcile_amounts(_wh(spark, source_dir))
+
+
+def quality_history(spark: SparkSession, source_dir: str, run_id=None, run_date=None,
+                    history_path=None) -> DataFrame:
+    """Append this run's suite results to the history (idempotent per run id)."""
+    import datetime as dt
+
+    from learnmart.plans import quality
+    from learnmart.session import warehouse_root
+    now = dt.datetime.now()
+    run_id = run_id or now.strftime("%Y%m%dT%H%M%S")
+    run_date = run_date or now.date()
+    path = history_path or f"{warehouse_root(spark)}/quality_history"
+    results = quality_suite(spark, source_dir)
+    quality.append_history(results, path, run_id, run_date)
+    return quality.read_history(spark, path)
+
+
+# Contracts -------------------------------------------------------------------
+
+def validate_student_records(spark: SparkSession, source_dir: str,
+                             honor_nullable: bool = False) -> DataFrame:
+    from learnmart.plans import contracts
+    return contracts.validate_records(_wh(spark, source_dir).raw("source_records"),
+                                      contracts.STUDENTS_V1, honor_nullable)
+
+
+def validate_order_records(spark: SparkSession, source_dir: str,
+                           honor_nullable: bool = False) -> DataFrame:
+    from learnmart.plans import contracts
+    return contracts.validate_records(_wh(spark, source_dir).raw("source_records"),
+                                      contracts.ORDERS_V1, honor_nullable)
+
+
+def validate_by_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    from learnmart.plans import contracts
+    return contracts.validate_by_version(_wh(spark, source_dir).raw("source_records"))
+
+
+def validate_envelope(spark: SparkSession, source_dir: str) -> DataFrame:
+    from learnmart.plans import contracts
+    return contracts.validate_envelope(_wh(spark, source_dir).raw("source_records"))
+
+
+def contract_gate(spark: SparkSession, source_dir: str, max_bad_pct=5, enforce: bool = False,
+                  out_dir=None) -> DataFrame:
+    """Split records into accepted and quarantine tables; failures per rule.
+
+    With ``enforce`` the job raises when the bad share exceeds ``max_bad_pct``.
+    """
+    from learnmart.plans import contracts
+    from learnmart.plans.refresh import new_run_id
+    from learnmart.session import warehouse_root
+    base = out_dir or f"{warehouse_root(spark)}/contract_gate/{new_run_id()}"
+    return contracts.contract_gate(_wh(spark, source_dir).raw("source_records"),
+                                   f"{base}/accepted", f"{base}/quarantine", max_bad_pct, enforce)
+
+
+# Merges ----------------------------------------------------------------------
+
+def merge_order_updates(spark: SparkSession, source_dir: str,
+                        cutoff: str = "2024-10-01 00:00:00") -> DataFrame:
+    """Current orders before ``cutoff`` merged with the later order rows."""
+    from learnmart.functions.columns import ts_literal
+    from learnmart.plans import merges, raw
+    feed = _wh(spark, source_dir).raw("ods_orders")
+    early = F.col("create_time") < ts_literal(cutoff)
+    versions, _ = raw.latest_orders(feed.filter(early))
+    _, current, _ = merges.merge_orders(versions, feed.filter(~early))
+    return current
+
+
+def merge_student_versions(spark: SparkSession, source_dir: str,
+                           cutoff: str = "2024-10-01 00:00:00") -> DataFrame:
+    """Current students before ``cutoff`` merged with the later versions."""
+    from learnmart.functions.columns import ts_literal
+    from learnmart.plans import merges, raw
+    feed = _wh(spark, source_dir).raw("ods_students")
+    early = F.col("update_time") < ts_literal(cutoff)
+    target, _ = raw.load_students(feed.filter(early))
+    merged, _ = merges.merge_students(target, feed.filter(~early))
+    return merged
+
+
+# Hierarchies, approximations, synthetic tables -------------------------------
+
+def resolve_hierarchy_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    from learnmart.plans import hierarchy
+    wh = _wh(spark, source_dir)
+    return hierarchy.resolve_paths(hierarchy.hierarchy_nodes(wh.dim_region, wh.dim_course_category))
+
+
+def approx_daily_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    from learnmart.plans import approx
+    return approx.daily_buyers(_wh(spark, source_dir).order_detail)
+
+
+def approx_course_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    from learnmart.plans import approx
+    return approx.course_reach(_wh(spark, source_dir).learning)
+
+
+def approx_top_courses_by_sales(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    from learnmart.plans import approx
+    return approx.top_courses_by_sales(_wh(spark, source_dir).orders, k)
+
+
+def approx_paid_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    from learnmart.plans import approx
+    wh = _wh(spark, source_dir)
+    return approx.paid_amount_quantiles(wh.order_detail, wh.courses)
+
+
+def synth_students(spark: SparkSession, source_dir: str, seed: int = 7) -> DataFrame:
+    """As many synthetic students as the student feed has rows, on its places."""
+    from learnmart.plans import synth
+    wh = _wh(spark, source_dir)
+    n = wh.raw("ods_students").count()
+    return synth.synth_students(spark, n, wh.raw("region_places"), seed, wh.as_of)
+
+
+def synth_courses(spark: SparkSession, source_dir: str, seed: int = 11) -> DataFrame:
+    """As many synthetic courses as the catalogue has rows, on its categories."""
+    from learnmart.plans import synth
+    wh = _wh(spark, source_dir)
+    n = wh.raw("ods_courses").count()
+    return synth.synth_courses(spark, n, wh.raw("category_seed"), seed, wh.as_of)
+
+
+def synth_orders(spark: SparkSession, source_dir: str, seed: int = 13) -> DataFrame:
+    """As many synthetic orders as the order feed has rows, for the current
+    students and listed courses, priced from the course."""
+    from learnmart.plans import synth
+    wh = _wh(spark, source_dir)
+    n = wh.raw("ods_orders").count()
+    return synth.synth_orders(wh.students, wh.courses, n, seed, wh.as_of)
+
+
+def synth_learning(spark: SparkSession, source_dir: str, seed: int = 17) -> DataFrame:
+    """As many synthetic lesson records as the learning feed has rows, drawn
+    from the paid (student, course) pairs of the current orders."""
+    from learnmart.plans import synth
+    wh = _wh(spark, source_dir)
+    n = wh.raw("ods_learning_records").count()
+    return synth.synth_learning(wh.orders, n, seed, wh.as_of)

@@ -37,19 +37,34 @@ def load_learning_records(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def load_orders(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Current orders: latest valid version per order, unique ``order_no``.
+    """Current orders: latest valid version per order, unique ``order_no``."""
+    latest, bad = _load(raw, "ods_orders")
+    current, dupes = unique_order_numbers(latest)
+    return current, bad.unionByName(dupes)
+
 
-    Among current orders that share an ``order_no`` the smallest ``order_id``
-    stays; the others are rejected with reason ``duplicate order_no``. The
-    winner per number comes from a grouped ``min`` (combined map-side, so a
-    hot number cannot pile up in one task) joined back on both columns.
+def latest_orders(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Latest valid version per order, before the order-number rule.
+
+    This is the state an incremental merge keeps: an order that loses its
+    number to a smaller id today may own it again after a later change.
     """
-    latest, bad = _load(raw, "ods_orders")
+    return _load(raw, "ods_orders")
+
+
+def unique_order_numbers(latest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Among orders sharing an ``order_no`` the smallest ``order_id`` stays.
+
+    The others are returned as rejects with reason ``duplicate order_no``.
+    The winner per number comes from a grouped ``min`` (combined map-side,
+    so a hot number cannot pile up in one task) joined back on both columns.
+    """
+    cols = latest.columns
     winners = latest.groupBy("order_no").agg(F.min("order_id").alias("order_id"))
-    current = latest.join(winners, ["order_no", "order_id"], "left_semi")
-    dupes = (latest.join(winners, ["order_no", "order_id"], "left_anti")
+    current = latest.join(winners, ["order_no", "order_id"], "left_semi").select(*cols)
+    dupes = (latest.join(winners, ["order_no", "order_id"], "left_anti").select(*cols)
              .withColumn("reasons", F.array(F.lit("order_no:duplicate order_no"))))
-    return current.select(*raw.columns), bad.unionByName(dupes)
+    return current, dupes
 
 
 def current_students(spark: SparkSession, source_dir: str) -> DataFrame:
