@@ -1,0 +1,52 @@
+"""Run a DuckDB statement over the raw tables of a folder and compare rows."""
+
+from __future__ import annotations
+
+import glob
+import os
+from decimal import Decimal
+
+import duckdb
+
+
+def duck_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, Decimal):
+        return format(v.normalize(), "f") if v == v.to_integral_value() else format(v, "f").rstrip("0")
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, int):
+        return v
+    return v
+
+
+def norm_rows(rows) -> list[tuple]:
+    return [tuple(_norm(x) for x in r) for r in rows]
+
+
+def _key(row):
+    return tuple((x is None, str(x)) for x in row)
+
+
+def assert_same(spark_df, sql: str, folder: str, ordered: bool = False, columns=None) -> None:
+    cols, expected = duck_rows(sql, folder)
+    columns = columns or cols
+    got = norm_rows(r for r in spark_df.select(*columns).collect())
+    exp_idx = [cols.index(c) for c in columns]
+    expected = norm_rows(tuple(r[i] for i in exp_idx) for r in expected)
+    if not ordered:
+        got, expected = sorted(got, key=_key), sorted(expected, key=_key)
+    assert len(got) == len(expected), f"row counts differ: spark {len(got)} vs duckdb {len(expected)}"
+    for g, e in zip(got, expected):
+        assert g == e, f"first differing row:\n spark  {g}\n duckdb {e}\n columns {columns}"

@@ -1,0 +1,59 @@
+"""Each job against an independent DuckDB statement of what it returns."""
+
+from __future__ import annotations
+
+import pytest
+
+from learnmart import jobs
+from learnmart.plans import reference_sql as R
+from tests.conftest import data_dir
+from tests.oracle import assert_same
+
+SUMMARY_REF_COLS = None
+
+CASES = [
+    ("load_raw_students", jobs.load_raw_students, f"{R._BASE} SELECT * FROM cs", False),
+    ("load_raw_courses", jobs.load_raw_courses, f"{R._BASE} SELECT * FROM cc", False),
+    ("load_raw_orders", jobs.load_raw_orders, f"{R._BASE} SELECT * FROM co", False),
+    ("load_raw_learning_records", jobs.load_raw_learning_records, f"{R._BASE} SELECT * FROM cl", False),
+    ("build_student_detail", jobs.build_student_detail, f"{R._BASE} SELECT * FROM sd", False),
+    ("build_order_detail", jobs.build_order_detail, f"{R._BASE} SELECT * FROM od", False),
+    ("build_learning_detail", jobs.build_learning_detail, f"{R._BASE} SELECT * FROM ld", False),
+    ("build_student_summary", jobs.build_student_summary, R.STUDENT_SUMMARY_REF, False),
+    ("build_student_summary_corrected", jobs.build_student_summary_corrected,
+     R.STUDENT_SUMMARY_COR, False),
+    ("build_order_summary", jobs.build_order_summary, R.BUILD_ORDER_SUMMARY, False),
+    ("build_course_summary", jobs.build_course_summary, R.BUILD_COURSE_SUMMARY, False),
+    ("build_learning_summary", jobs.build_learning_summary, R.BUILD_LEARNING_SUMMARY, False),
+    ("build_region_summary", jobs.build_region_summary, R.REGION_SUMMARY_REF, False),
+    ("build_order_daily", jobs.build_order_daily, R.BUILD_ORDER_DAILY, False),
+    ("build_student_profile", jobs.build_student_profile, R.STUDENT_PROFILE_REF, False),
+    ("build_course_analysis", jobs.build_course_analysis, R.BUILD_COURSE_ANALYSIS, False),
+    ("build_learning_daily", jobs.build_learning_daily, R.BUILD_LEARNING_DAILY, False),
+    ("gmv_trend", jobs.gmv_trend, R.GMV_TREND, True),
+    ("monthly_gmv", jobs.monthly_gmv, R.MONTHLY_GMV, True),
+    ("payment_mix", jobs.payment_mix, R.PAYMENT_MIX, True),
+    ("order_funnel", jobs.order_funnel, R.ORDER_FUNNEL, True),
+    ("top_regions", jobs.top_regions, R.TOP_REGIONS, True),
+    ("vip_spend", jobs.vip_spend, R.VIP_SPEND, True),
+    ("top_students", jobs.top_students, R.TOP_STUDENTS, True),
+    ("student_lifecycle", jobs.student_lifecycle, R.STUDENT_LIFECYCLE, True),
+    ("top_courses", jobs.top_courses, R.TOP_COURSES, True),
+    ("category_sales", jobs.category_sales, R.CATEGORY_SALES, True),
+    ("high_completion_courses", jobs.high_completion_courses, R.HIGH_COMPLETION_COURSES, True),
+    ("course_quality_score", jobs.course_quality_score, R.COURSE_QUALITY_SCORE, True),
+    ("active_learners", jobs.active_learners, R.ACTIVE_LEARNERS, True),
+    ("learning_trend", jobs.learning_trend, R.LEARNING_TREND, True),
+    ("null_profile", jobs.null_profile, R.NULL_PROFILE, False),
+    ("amount_consistency", jobs.amount_consistency, R.AMOUNT_CONSISTENCY, False),
+    ("key_violations", jobs.key_violations, R.KEY_VIOLATIONS, False),
+    ("layer_row_counts", jobs.layer_row_counts, R.LAYER_ROW_COUNTS, False),
+    ("table_diff_orders_replica", jobs.table_diff_orders_replica, R.TABLE_DIFF_ORDERS_REPLICA, False),
+]
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+@pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_duckdb(spark, scale, name, job, sql, ordered):
+    folder = data_dir(scale)
+    assert_same(job(spark, folder), sql, folder, ordered)
