@@ -9,16 +9,14 @@ from learnmart.plans import reference_sql as R
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
-SUMMARY_REF_COLS = None
-
 CASES = [
-    ("load_raw_students", jobs.load_raw_students, f"{R._BASE} SELECT * FROM cs", False),
-    ("load_raw_courses", jobs.load_raw_courses, f"{R._BASE} SELECT * FROM cc", False),
-    ("load_raw_orders", jobs.load_raw_orders, f"{R._BASE} SELECT * FROM co", False),
-    ("load_raw_learning_records", jobs.load_raw_learning_records, f"{R._BASE} SELECT * FROM cl", False),
-    ("build_student_detail", jobs.build_student_detail, f"{R._BASE} SELECT * FROM sd", False),
-    ("build_order_detail", jobs.build_order_detail, f"{R._BASE} SELECT * FROM od", False),
-    ("build_learning_detail", jobs.build_learning_detail, f"{R._BASE} SELECT * FROM ld", False),
+    ("load_raw_students", jobs.load_raw_students, R.LOAD_RAW_STUDENTS, False),
+    ("load_raw_courses", jobs.load_raw_courses, R.LOAD_RAW_COURSES, False),
+    ("load_raw_orders", jobs.load_raw_orders, R.LOAD_RAW_ORDERS, False),
+    ("load_raw_learning_records", jobs.load_raw_learning_records, R.LOAD_RAW_LEARNING_RECORDS, False),
+    ("build_student_detail", jobs.build_student_detail, R.BUILD_STUDENT_DETAIL, False),
+    ("build_order_detail", jobs.build_order_detail, R.BUILD_ORDER_DETAIL, False),
+    ("build_learning_detail", jobs.build_learning_detail, R.BUILD_LEARNING_DETAIL, False),
     ("build_student_summary", jobs.build_student_summary, R.STUDENT_SUMMARY_REF, False),
     ("build_student_summary_corrected", jobs.build_student_summary_corrected,
      R.STUDENT_SUMMARY_COR, False),
