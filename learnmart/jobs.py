@@ -43,6 +43,15 @@ def load_raw_learning_records(spark: SparkSession, source_dir: str) -> DataFrame
     return _wh(spark, source_dir).learning
 
 
+def rejects_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many delivered rows each raw feed quarantines, per rule broken."""
+    from learnmart.plans import raw
+    wh = _wh(spark, source_dir)
+    return raw.rejects_by_reason({n: wh.rejects(n) for n in
+                                  ("ods_students", "ods_courses", "ods_orders",
+                                   "ods_learning_records")})
+
+
 # Dimensions ----------------------------------------------------------------
 
 def build_dim_date(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:

@@ -18,6 +18,11 @@ from learnmart.sources.tables import read_table
 
 def _load(raw: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     ok, bad = split_by_rules(raw, NOT_NULL[name], TEXT_LIMITS[name])
+    # Restating the NOT NULL keys as plain filters lets them reach the Parquet
+    # scan, and keeps every later use of this table on one identical plan, so
+    # Spark can reuse its shuffle instead of deduplicating twice.
+    for c in NOT_NULL[name]:
+        ok = ok.filter(F.col(c).isNotNull())
     return latest_version(ok, RAW_KEYS[name]), bad
 
 
@@ -88,3 +93,13 @@ def quarantined(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     loader = {"ods_students": load_students, "ods_courses": load_courses,
               "ods_orders": load_orders, "ods_learning_records": load_learning_records}[name]
     return loader(read_table(spark, source_dir, name))[1]
+
+
+def rejects_by_reason(rejects: dict[str, DataFrame]) -> DataFrame:
+    """Quarantined rows per feed and broken rule; a row counts under each of its reasons."""
+    parts = [df.select(F.lit(name).alias("table_name"), F.explode("reasons").alias("reason"))
+             for name, df in rejects.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("rejected_rows"))

@@ -106,3 +106,20 @@ def test_history_is_idempotent_per_run(spark, scratch):
     hist = quality.read_history(spark, path)
     assert hist.count() == 8
     assert {r.run_id for r in hist.select("run_id").distinct().collect()} == {"r1", "r2"}
+
+
+def test_rejects_by_reason_counts_every_rejected_row(spark):
+    from learnmart import jobs
+    from learnmart.plans import raw
+    from learnmart.sources.tables import read_table
+    folder = data_dir("odd")
+    got = {(r.table_name, r.reason): r.rejected_rows
+           for r in jobs.rejects_by_reason(spark, folder).collect()}
+    feed = read_table(spark, folder, "ods_students")
+    rejected = raw.load_students(feed)[1]
+    long_names = feed.filter(F.length("student_name") > 50).count()
+    assert got.get(("ods_students", "student_name:max_length_50"), 0) == long_names
+    assert sum(v for (t, _), v in got.items() if t == "ods_students") >= rejected.count()
+    dup = got.get(("ods_orders", "order_no:duplicate order_no"), 0)
+    assert dup == raw.load_orders(read_table(spark, folder, "ods_orders"))[1].filter(
+        F.array_contains("reasons", "order_no:duplicate order_no")).count()
