@@ -49,3 +49,36 @@ def split_by_rules(df: DataFrame, not_null: Sequence[str],
     ok = tagged.filter(F.size("reasons") == 0).drop("reasons")
     bad = tagged.filter(F.size("reasons") > 0)
     return ok, bad
+
+
+def conform(df: DataFrame, schema, not_null: Sequence[str] = (),
+            text_limits: Mapping[str, int] | None = None, defaults: Mapping[str, object] | None = None,
+            run_ts=None) -> tuple[DataFrame, DataFrame]:
+    """Bind a delivered table to a declared schema by column name.
+
+    Present columns are ``try_cast`` to their declared type; a value that
+    does not convert becomes NULL and the row gets a ``column:type`` reason.
+    Omitted columns take their declared default (``create_time`` and
+    ``update_time`` the run time), else NULL; a present NULL stays NULL.
+    Returns ``(rows, rejects)``: rejects are rows breaking a type, NOT NULL
+    or length rule, with a ``reasons`` array.
+    """
+    from learnmart.functions.runtime import run_ts_col
+    defaults = dict(defaults or {})
+    cols, type_errors = [], []
+    for f in schema.fields:
+        if f.name in df.columns:
+            src = F.col(f.name)
+            cast = src.try_cast(f.dataType)
+            type_errors.append(F.when(src.isNotNull() & cast.isNull(), F.lit(f"{f.name}:type")))
+            cols.append(cast.alias(f.name))
+        elif f.name in ("create_time", "update_time") and f.name not in defaults:
+            cols.append(run_ts_col(run_ts).alias(f.name))
+        else:
+            cols.append(F.lit(defaults.get(f.name)).cast(f.dataType).alias(f.name))
+    typed = df.select(*cols, F.array(*type_errors).alias("__type") if type_errors
+                      else F.array().cast("array<string>").alias("__type"))
+    reasons = F.array_compact(F.concat(F.col("__type"), rule_violations(not_null, text_limits or {})))
+    tagged = typed.withColumn("reasons", reasons).drop("__type")
+    return (tagged.filter(F.size("reasons") == 0).drop("reasons"),
+            tagged.filter(F.size("reasons") > 0))

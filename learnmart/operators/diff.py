@@ -101,3 +101,29 @@ def count_reconciliation(source_count: DataFrame, target_count: DataFrame, check
     details = F.create_map().cast("map<string,bigint>")
     message = F.format_string("gap %d between %d and %d", diff, src, tgt)
     return j.select(*check_row(check_name, diff, src, tgt, ok, details, message, run_ts))
+
+
+def compare_totals(a: DataFrame, b: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Totals of ``measures`` per ``by`` group on both sides, side by side.
+
+    Each side is aggregated first (map-side combined), then the small group
+    tables are full-outer joined, so the comparison costs one scan per side.
+    A group missing on one side counts as 0 there. Adds ``<m>_difference``
+    (b - a) per measure and ``success`` when every difference is 0.
+    """
+    def totals(df, tag):
+        return df.groupBy(*by).agg(*[F.sum(m).alias(f"{m}_{tag}") for m in measures])
+
+    if by:
+        j = totals(a, "a").join(totals(b, "b"), list(by), "full_outer")
+    else:
+        from learnmart.operators.scalar import with_scalars
+        j = with_scalars(totals(a, "a"), totals(b, "b"))
+    diffs = [(F.coalesce(F.col(f"{m}_b"), F.lit(0)) - F.coalesce(F.col(f"{m}_a"), F.lit(0)))
+             .alias(f"{m}_difference") for m in measures]
+    out = j.select("*", *diffs)
+    ok = None
+    for m in measures:
+        c = F.col(f"{m}_difference") == 0
+        ok = c if ok is None else ok & c
+    return out.withColumn("success", ok)

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (coalescing small shuffle
 # partitions, splitting skewed join partitions, and converting joins to
-# broadcast only after measuring the real size), zoneless session time, and
+# broadcast only after measuring the real size), zoneless session time, a
+# disk-backed state store for streams whose state grows with the data, and
 # no web UI.
 JOB_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -62,7 +63,3 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
     return d.rstrip("/")
-
-
-def scratch_name(prefix: str) -> str:
-    return f"{prefix}-{os.getpid()}"

@@ -14,9 +14,17 @@ from pyspark.sql.utils import AnalysisException
 
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str):
+    """Versioned tables under ``root``.
+
+    With ``record_runs`` each write also records its run id in a small
+    ``_commits`` table, so the newest version can be found without listing
+    folders; stores whose callers always know the run id leave it off.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, record_runs: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.record_runs = record_runs
 
     def path(self, name: str, run_id: str) -> str:
         return f"{self.root}/{name}/run={run_id}"
@@ -32,25 +40,39 @@ class TableStore:
         """Replace the run's version of ``name`` whole and record it; returns its path."""
         p = self.path(name, run_id)
         df.write.mode("overwrite").parquet(p)
+        if self.record_runs:
+            self.record(name, run_id)
+        return p
+
+    def record(self, name: str, run_id: str) -> None:
         (self.spark.createDataFrame([(name, run_id)], "table_name string, run_id string")
          .write.mode("overwrite").parquet(f"{self.root}/_commits/{name}/run={run_id}"))
-        return p
 
-    def committed_runs(self, name: str) -> list[str]:
-        """Run ids with a complete version of ``name`` (one small row per version)."""
+    def recorded_runs(self, name: str) -> list[str]:
+        """Run ids recorded for ``name``, oldest first (one small row per version)."""
         try:
             rows = (self.spark.read.parquet(f"{self.root}/_commits/{name}")
                     .select("run_id").distinct().collect())
         except AnalysisException:
             return []
-        return sorted(r["run_id"] for r in rows if self.is_complete(name, r["run_id"]))
+        return sorted(r["run_id"] for r in rows)
 
     def latest(self, name: str, before: str | None = None) -> str | None:
-        """The newest committed run id of ``name``, optionally older than ``before``."""
-        runs = [r for r in self.committed_runs(name) if before is None or r < before]
-        return runs[-1] if runs else None
+        """The newest complete run id of ``name``, optionally older than ``before``."""
+        for run in reversed(self.recorded_runs(name)):
+            if (before is None or run < before) and self.is_complete(name, run):
+                return run
+        return None
 
     def read(self, name: str, run_id: str) -> DataFrame:
         if not self.is_complete(name, run_id):
             raise FileNotFoundError(f"table {name} has no complete version for run {run_id}")
         return self.spark.read.parquet(self.path(name, run_id))
+
+
+def append_table(df: DataFrame, path: str, partition_by=()) -> None:
+    """Append rows to a Parquet table (new files only; existing files untouched)."""
+    w = df.write.mode("append")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)

@@ -23,11 +23,14 @@ class GateSink:
         self.contracts = contracts or CONTRACTS
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        judged = validate_by_id(batch, self.contracts)
-        part = f"batch={batch_id:012d}"
-        judged.filter("valid").write.mode("overwrite").parquet(f"{self.accepted_dir}/{part}")
-        judged.filter(~F.col("valid")).write.mode("overwrite").parquet(
-            f"{self.quarantine_dir}/{part}")
+        judged = validate_by_id(batch, self.contracts).persist()
+        try:
+            part = f"batch={batch_id:012d}"
+            judged.filter("valid").write.mode("overwrite").parquet(f"{self.accepted_dir}/{part}")
+            judged.filter(~F.col("valid")).write.mode("overwrite").parquet(
+                f"{self.quarantine_dir}/{part}")
+        finally:
+            judged.unpersist()
 
 
 def start_gate_stream(spark: SparkSession, landing_dir: str, accepted_dir: str,

@@ -50,20 +50,36 @@ class OrderStreamSink:
         self.students = students
         self.courses = courses
         self.run_ts = run_ts
+        self._last: tuple[int, str] | None = None
+
+    def _previous(self, store: TableStore, batch_id: int) -> str | None:
+        # The batch this sink committed just before is the usual answer; after
+        # a restart the stored run record is consulted instead.
+        if self._last and self._last[0] == batch_id - 1:
+            return self._last[1]
+        return latest_complete(store, VERSIONS, batch_id)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         store = TableStore(spark, self.root)
-        prev = latest_complete(store, VERSIONS, batch_id)
+        prev = self._previous(store, batch_id)
         versions = (store.read(VERSIONS, prev) if prev
                     else spark.createDataFrame([], ORDERS))
-        merged, current, rejects = merges.merge_orders(versions, batch)
-        rid = _run_id(batch_id)
-        store.write(rejects, REJECTS, rid)
-        store.write(current, CURRENT, rid)
-        if self.students is not None:
-            self._refresh_daily(store, versions, store.read(CURRENT, rid), batch, prev, rid)
-        store.write(merged, VERSIONS, rid)
+        batch = batch.persist()
+        try:
+            merged, current, rejects = merges.merge_orders(versions, batch)
+            rid = _run_id(batch_id)
+            store.write(rejects, REJECTS, rid)
+            store.write(current, CURRENT, rid)
+            if self.students is not None:
+                self._refresh_daily(store, versions, store.read(CURRENT, rid), batch, prev, rid)
+            # The versions table is written last and its run recorded: once it
+            # is complete, every table of this batch is.
+            store.write(merged, VERSIONS, rid)
+            store.record(VERSIONS, rid)
+        finally:
+            batch.unpersist()
+        self._last = (batch_id, rid)
 
     def _refresh_daily(self, store, old_versions, current, batch, prev, rid) -> None:
         # Days whose figures may change: every date the batch's orders had or
@@ -101,9 +117,9 @@ def start_order_stream(spark: SparkSession, landing_dir: str, root: str, checkpo
 def final_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The newest complete version of a stream-maintained table."""
     store = TableStore(spark, root)
-    rid = latest_complete(store, name)
+    rid = latest_complete(store, VERSIONS)
     if rid is None:
-        raise FileNotFoundError(f"no complete version of {name} under {root}")
+        raise FileNotFoundError(f"no complete batch under {root}")
     return store.read(name, rid)
 
 

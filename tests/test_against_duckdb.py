@@ -47,6 +47,19 @@ CASES = [
     ("key_violations", jobs.key_violations, R.KEY_VIOLATIONS, False),
     ("layer_row_counts", jobs.layer_row_counts, R.LAYER_ROW_COUNTS, False),
     ("table_diff_orders_replica", jobs.table_diff_orders_replica, R.TABLE_DIFF_ORDERS_REPLICA, False),
+    ("build_course_summary_corrected", jobs.build_course_summary_corrected,
+     R.BUILD_COURSE_SUMMARY_COR, False),
+    ("build_course_analysis_corrected", jobs.build_course_analysis_corrected,
+     R.BUILD_COURSE_ANALYSIS_COR, False),
+    ("build_student_profile_corrected", jobs.build_student_profile_corrected,
+     R.BUILD_STUDENT_PROFILE_COR, False),
+    ("build_region_summary_corrected", jobs.build_region_summary_corrected,
+     R.REGION_SUMMARY_COR, False),
+    ("build_dim_date", jobs.build_dim_date, R.BUILD_DIM_DATE, False),
+    ("build_dim_region", jobs.build_dim_region, R.BUILD_DIM_REGION, False),
+    ("build_dim_course_category", jobs.build_dim_course_category, R.BUILD_DIM_COURSE_CATEGORY, False),
+    ("merge_order_updates", jobs.merge_order_updates, R.LOAD_RAW_ORDERS, False),
+    ("merge_student_versions", jobs.merge_student_versions, R.LOAD_RAW_STUDENTS, False),
 ]
 
 

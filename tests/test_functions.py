@@ -82,3 +82,31 @@ def test_exact_mean_half_up(spark):
     assert df.agg(exact_mean("v")).first()[0] == Decimal("0.02")
     df = spark.createDataFrame([(Decimal("-0.01"),), (Decimal("-0.02"),)], "v decimal(10,2)")
     assert df.agg(exact_mean("v")).first()[0] == Decimal("-0.02")
+
+
+def test_conform_binds_by_name_with_defaults(spark):
+    from pyspark.sql import types as T
+
+    from learnmart.operators.dedup import conform
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
+                           T.StructField("level", T.ByteType()),
+                           T.StructField("update_time", T.TimestampNTZType())])
+    df = spark.createDataFrame([("1", "ann", None), ("x", "bob", None), ("3", None, None),
+                                ("4", "a-very-long-name", None)], "id string, name string, extra int")
+    ok, bad = conform(df, schema, ["id", "name"], {"name": 5}, {"level": 0}, "2024-01-01 00:00:00")
+    rows = ok.collect()
+    assert [(r.id, r.name, r.level) for r in rows] == [(1, "ann", 0)]
+    assert str(rows[0].update_time) == "2024-01-01 00:00:00"
+    reasons = {r.name: list(r.reasons) for r in bad.collect()}
+    assert reasons == {"bob": ["id:type", "id:not_null"], None: ["name:not_null"],
+                       "a-very-long-name": ["name:max_length_5"]}
+
+
+def test_compare_totals(spark):
+    from learnmart.operators.diff import compare_totals
+    a = spark.createDataFrame([("x", 1), ("x", 2), ("y", 5)], "g string, v long")
+    b = spark.createDataFrame([("x", 3), ("z", 1)], "g string, v long")
+    got = {r.g: (r.v_difference, r.success) for r in compare_totals(a, b, ["v"], ["g"]).collect()}
+    assert got == {"x": (0, True), "y": (-5, False), "z": (1, False)}
+    total = compare_totals(a, b, ["v"]).first()
+    assert (total.v_a, total.v_b, total.success) == (8, 4, False)
