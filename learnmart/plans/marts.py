@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from learnmart.functions.numeric import exact_ratio, percent
 from learnmart.functions.runtime import as_of_col, run_ts_col
-from learnmart.plans.summary import REFERENCE, _check_mode
+from learnmart.plans.summary import LEGACY, _check_mode
 
 
 def order_daily(order_summary: DataFrame, run_ts=None) -> DataFrame:
@@ -46,12 +46,12 @@ PROFILE_COLUMNS = (
 )
 
 
-def student_profile(student_summary: DataFrame, as_of=None, run_ts=None, mode: str = REFERENCE,
+def student_profile(student_summary: DataFrame, as_of=None, run_ts=None, mode: str = LEGACY,
                     students: DataFrame | None = None, orders: DataFrame | None = None,
                     learning: DataFrame | None = None) -> DataFrame:
     """Student profile mart.
 
-    Reference mode renames the summary, rates completed over purchased
+    Legacy mode renames the summary, rates completed over purchased
     courses (which can exceed 100) and counts tenure from the first order.
     Corrected mode needs the detail tables: completed courses are those the
     student both ordered and completed a lesson of, tenure runs from
@@ -109,11 +109,11 @@ ANALYSIS_COLUMNS = (
 
 
 def course_analysis(course_summary: DataFrame, courses: DataFrame, run_ts=None,
-                    mode: str = REFERENCE, orders: DataFrame | None = None,
+                    mode: str = LEGACY, orders: DataFrame | None = None,
                     learning: DataFrame | None = None) -> DataFrame:
     """Course analysis mart.
 
-    Reference mode rates inflated completed records over ordering students,
+    Legacy mode rates inflated completed records over ordering students,
     which can far exceed 100. Corrected mode (needs the detail tables) rates
     distinct ordering students who completed a lesson of the course.
     """

@@ -174,10 +174,10 @@ def evaluate_monitors(wh) -> DataFrame:
                          > F.col("threshold").cast("decimal(18,2)")).alias("alert"))
 
 
-def reconcile_amounts(wh, mode: str = "reference") -> DataFrame:
+def reconcile_amounts(wh, mode: str = "legacy") -> DataFrame:
     """Money totals of the detail layer against the summaries and the daily mart.
 
-    In reference mode the student and course summaries repeat order amounts
+    In legacy mode the student and course summaries repeat order amounts
     once per learning record, and these checks show it.
     """
     od = wh.order_detail

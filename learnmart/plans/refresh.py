@@ -79,12 +79,12 @@ class Refresh:
             "dwd_learning_detail": lambda: detail.learning_detail(t("ods_learning_records")),
             "dws_student_summary": lambda: summary.student_summary(
                 t("dwd_student_detail"), t("dwd_order_detail"), t("dwd_learning_detail"),
-                summary.REFERENCE, ts),
+                summary.LEGACY, ts),
             "dws_order_summary": lambda: summary.order_summary(
                 t("dwd_order_detail"), t("dwd_student_detail"), t("ods_courses")),
             "dws_course_summary": lambda: summary.course_summary(
                 t("ods_courses"), t("dwd_order_detail"), t("dwd_learning_detail"),
-                summary.REFERENCE, ts),
+                summary.LEGACY, ts),
             "dws_learning_summary": lambda: summary.learning_summary(t("dwd_learning_detail")),
             "dws_region_summary": lambda: summary.region_summary(
                 t("dwd_student_detail"), t("dwd_order_detail"), t("dwd_learning_detail")),

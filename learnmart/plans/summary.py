@@ -1,13 +1,13 @@
 """Summary layer: subject summaries over the detail tables.
 
-``mode="reference"`` reproduces the figures of the original warehouse SQL,
+``mode="legacy"`` reproduces the figures of the original warehouse SQL,
 which joined a parent to two fact tables before summing, so that every order
 measure was repeated once per learning record and every learning measure
 once per order. ``mode="corrected"`` gives the true totals.
 
 Neither mode materialises that fan-out. Each fact is aggregated on its own
 (combined map-side, so a hot student or course costs no more than a cold
-one) and the two per-parent aggregates are joined one-to-one; in reference
+one) and the two per-parent aggregates are joined one-to-one; in legacy
 mode the repetition is applied as multipliers ``M = max(m, 1)`` and
 ``N = max(n, 1)``. A course with 10^5 orders and 10^6 records thus costs two
 linear aggregations instead of a 10^11-row join.
@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 from learnmart.functions.numeric import exact_mean
 from learnmart.functions.runtime import run_ts_col
 
-REFERENCE, CORRECTED = "reference", "corrected"
+LEGACY, CORRECTED = "legacy", "corrected"
 
 
 def _check_mode(mode: str) -> bool:
-    if mode not in (REFERENCE, CORRECTED):
-        raise ValueError(f"mode must be {REFERENCE!r} or {CORRECTED!r}, got {mode!r}")
-    return mode == REFERENCE
+    if mode not in (LEGACY, CORRECTED):
+        raise ValueError(f"mode must be {LEGACY!r} or {CORRECTED!r}, got {mode!r}")
+    return mode == LEGACY
 
 
 def _paid_amount():
@@ -39,7 +39,7 @@ def _multiplier(count_col: str):
 
 
 def student_summary(students: DataFrame, orders: DataFrame, learning: DataFrame,
-                    mode: str = REFERENCE, run_ts=None) -> DataFrame:
+                    mode: str = LEGACY, run_ts=None) -> DataFrame:
     """Lifetime orders and learning for every current student.
 
     ``students``, ``orders`` and ``learning`` are the detail tables.
@@ -115,7 +115,7 @@ def order_summary(orders: DataFrame, students: DataFrame, courses: DataFrame) ->
 
 
 def course_summary(courses: DataFrame, orders: DataFrame, learning: DataFrame,
-                   mode: str = REFERENCE, run_ts=None) -> DataFrame:
+                   mode: str = LEGACY, run_ts=None) -> DataFrame:
     """Sales and learning for every listed (status 1) current course."""
     fan = _check_mode(mode)
     o = orders.groupBy("course_id").agg(
@@ -184,10 +184,10 @@ REGION_COLUMNS = ("dt", "province", "city", "new_student_count", "total_student_
 
 
 def region_summary(students: DataFrame, orders: DataFrame, learning: DataFrame,
-                   mode: str = REFERENCE) -> DataFrame:
+                   mode: str = LEGACY) -> DataFrame:
     """Students, orders and learning by day, province and city."""
     if _check_mode(mode):
-        return _region_summary_reference(students, orders, learning)
+        return _region_summary_legacy(students, orders, learning)
     return _region_summary_corrected(students, orders, learning)
 
 
@@ -196,7 +196,7 @@ def _located(students: DataFrame) -> DataFrame:
             .select("student_id", "province", "city", "register_date"))
 
 
-def _region_summary_reference(students, orders, learning) -> DataFrame:
+def _region_summary_legacy(students, orders, learning) -> DataFrame:
     """Each student is filed under one date only, as the original SQL did.
 
     A student with dated orders gives one row per order date, with order

@@ -16,7 +16,7 @@ from learnmart.functions.runtime import DEFAULT_AS_OF, run_timestamp
 from learnmart.plans import detail, dimensions, marts, raw, summary
 from learnmart.sources.tables import read_table
 
-REF, COR = summary.REFERENCE, summary.CORRECTED
+LEGACY, COR = summary.LEGACY, summary.CORRECTED
 
 
 class Warehouse:
@@ -101,7 +101,7 @@ class Warehouse:
         return detail.learning_detail(self.learning)
 
     # Summary layer.
-    def student_summary(self, mode: str = REF) -> DataFrame:
+    def student_summary(self, mode: str = LEGACY) -> DataFrame:
         return summary.student_summary(self.student_detail, self.order_detail,
                                        self.learning_detail, mode, self.run_ts)
 
@@ -109,7 +109,7 @@ class Warehouse:
     def order_summary(self) -> DataFrame:
         return summary.order_summary(self.order_detail, self.student_detail, self.courses)
 
-    def course_summary(self, mode: str = REF) -> DataFrame:
+    def course_summary(self, mode: str = LEGACY) -> DataFrame:
         return summary.course_summary(self.courses, self.order_detail, self.learning_detail,
                                       mode, self.run_ts)
 
@@ -117,7 +117,7 @@ class Warehouse:
     def learning_summary(self) -> DataFrame:
         return summary.learning_summary(self.learning_detail)
 
-    def region_summary(self, mode: str = REF) -> DataFrame:
+    def region_summary(self, mode: str = LEGACY) -> DataFrame:
         return summary.region_summary(self.student_detail, self.order_detail,
                                       self.learning_detail, mode)
 
@@ -126,11 +126,11 @@ class Warehouse:
     def order_daily(self) -> DataFrame:
         return marts.order_daily(self.order_summary, self.run_ts)
 
-    def student_profile(self, mode: str = REF) -> DataFrame:
+    def student_profile(self, mode: str = LEGACY) -> DataFrame:
         return marts.student_profile(self.student_summary(mode), self.as_of, self.run_ts, mode,
                                      self.student_detail, self.order_detail, self.learning_detail)
 
-    def course_analysis(self, mode: str = REF) -> DataFrame:
+    def course_analysis(self, mode: str = LEGACY) -> DataFrame:
         return marts.course_analysis(self.course_summary(mode), self.courses, self.run_ts, mode,
                                      self.order_detail, self.learning_detail)
 
@@ -139,7 +139,7 @@ class Warehouse:
         return marts.learning_daily(self.learning_summary)
 
     def tables(self) -> dict[str, DataFrame]:
-        """All derived tables of a refresh, in build order (reference mode)."""
+        """All derived tables of a refresh, in build order (legacy mode)."""
         return {
             "dim_date": self.dim_date,
             "dim_region": self.dim_region,

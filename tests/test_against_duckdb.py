@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from learnmart import jobs
-from learnmart.plans import reference_sql as R
+from learnmart.plans import duckdb_sql as R
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
@@ -17,15 +17,15 @@ CASES = [
     ("build_student_detail", jobs.build_student_detail, R.BUILD_STUDENT_DETAIL, False),
     ("build_order_detail", jobs.build_order_detail, R.BUILD_ORDER_DETAIL, False),
     ("build_learning_detail", jobs.build_learning_detail, R.BUILD_LEARNING_DETAIL, False),
-    ("build_student_summary", jobs.build_student_summary, R.STUDENT_SUMMARY_REF, False),
+    ("build_student_summary", jobs.build_student_summary, R.STUDENT_SUMMARY_LEGACY, False),
     ("build_student_summary_corrected", jobs.build_student_summary_corrected,
      R.STUDENT_SUMMARY_COR, False),
     ("build_order_summary", jobs.build_order_summary, R.BUILD_ORDER_SUMMARY, False),
     ("build_course_summary", jobs.build_course_summary, R.BUILD_COURSE_SUMMARY, False),
     ("build_learning_summary", jobs.build_learning_summary, R.BUILD_LEARNING_SUMMARY, False),
-    ("build_region_summary", jobs.build_region_summary, R.REGION_SUMMARY_REF, False),
+    ("build_region_summary", jobs.build_region_summary, R.REGION_SUMMARY_LEGACY, False),
     ("build_order_daily", jobs.build_order_daily, R.BUILD_ORDER_DAILY, False),
-    ("build_student_profile", jobs.build_student_profile, R.STUDENT_PROFILE_REF, False),
+    ("build_student_profile", jobs.build_student_profile, R.STUDENT_PROFILE_LEGACY, False),
     ("build_course_analysis", jobs.build_course_analysis, R.BUILD_COURSE_ANALYSIS, False),
     ("build_learning_daily", jobs.build_learning_daily, R.BUILD_LEARNING_DAILY, False),
     ("gmv_trend", jobs.gmv_trend, R.GMV_TREND, True),

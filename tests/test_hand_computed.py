@@ -11,7 +11,7 @@ from tests.builders import (course, courses_df, d, learning_df, order, orders_df
                             students_df, student, ts)
 
 AS_OF = "2024-02-10"
-REF, COR = summary.REFERENCE, summary.CORRECTED
+LEGACY, COR = summary.LEGACY, summary.CORRECTED
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +44,7 @@ def by_key(df, key):
 
 
 @pytest.mark.parametrize("mode,expect", [
-    (REF, (3, 4, Decimal("800.00"), Decimal("580.00"), Decimal("145.00"), 240, Decimal("3.99"), 2)),
+    (LEGACY, (3, 4, Decimal("800.00"), Decimal("580.00"), Decimal("145.00"), 240, Decimal("3.99"), 2)),
     (COR, (3, 2, Decimal("400.00"), Decimal("290.00"), Decimal("145.00"), 80, Decimal("1.33"), 2)),
 ])
 def test_student_summary(tables, mode, expect):
@@ -59,7 +59,7 @@ def test_student_summary(tables, mode, expect):
 
 
 @pytest.mark.parametrize("mode,expect", [
-    (REF, (2, 3, Decimal("270.00"), 1, 6, 180, 4, Decimal("83.33"))),
+    (LEGACY, (2, 3, Decimal("270.00"), 1, 6, 180, 4, Decimal("83.33"))),
     (COR, (2, 1, Decimal("90.00"), 1, 3, 90, 2, Decimal("83.33"))),
 ])
 def test_course_summary(tables, mode, expect):
@@ -82,7 +82,7 @@ def test_order_daily(tables):
 
 
 @pytest.mark.parametrize("mode,days,rates", [
-    (REF, [36, 0, 0], [Decimal("50.00"), Decimal("0.00"), Decimal("0.00")]),
+    (LEGACY, [36, 0, 0], [Decimal("50.00"), Decimal("0.00"), Decimal("0.00")]),
     (COR, [40, 39, 38], [Decimal("50.00"), Decimal("0.00"), Decimal("0.00")]),
 ])
 def test_student_profile(tables, mode, days, rates):
@@ -94,7 +94,7 @@ def test_student_profile(tables, mode, days, rates):
 
 
 @pytest.mark.parametrize("mode,rate,score", [
-    (REF, Decimal("400.00"), Decimal("217.00")),
+    (LEGACY, Decimal("400.00"), Decimal("217.00")),
     (COR, Decimal("100.00"), Decimal("97.00")),
 ])
 def test_course_analysis_and_score(tables, mode, rate, score):
@@ -105,8 +105,8 @@ def test_course_analysis_and_score(tables, mode, rate, score):
     assert top[0].course_id == 10 and top[0].score == score
 
 
-def test_region_summary_reference(tables):
-    rows = by_key(summary.region_summary(tables["sd"], tables["od"], tables["ld"], REF), "dt")
+def test_region_summary_legacy(tables):
+    rows = by_key(summary.region_summary(tables["sd"], tables["od"], tables["ld"], LEGACY), "dt")
     got = {k.isoformat()[5:]: (r.new_student_count, r.total_student_count, r.active_student_count,
                                r.order_count, r.paid_order_count, r.total_gmv, r.paid_gmv,
                                r.total_learning_duration) for k, r in rows.items()}
