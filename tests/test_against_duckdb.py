@@ -60,6 +60,15 @@ CASES = [
     ("build_dim_course_category", jobs.build_dim_course_category, R.BUILD_DIM_COURSE_CATEGORY, False),
     ("merge_order_updates", jobs.merge_order_updates, R.LOAD_RAW_ORDERS, False),
     ("merge_student_versions", jobs.merge_student_versions, R.LOAD_RAW_STUDENTS, False),
+    ("mask_contacts_strict", jobs.mask_contacts_strict, R.MASK_CONTACTS_STRICT, False),
+    ("build_student_detail_corrected", jobs.build_student_detail_corrected,
+     R.BUILD_STUDENT_DETAIL_CORRECTED, False),
+    ("approx_top_courses_by_sales", jobs.approx_top_courses_by_sales,
+     R.APPROX_TOP_COURSES_BY_SALES, True),
+    ("validate_envelope", jobs.validate_envelope, R.VALIDATE_ENVELOPE, False),
+    ("resolve_hierarchy_paths", jobs.resolve_hierarchy_paths, R.RESOLVE_HIERARCHY_PATHS, False),
+    ("reconcile_amounts", jobs.reconcile_amounts, R.RECONCILE_AMOUNTS, False),
+    ("evaluate_monitors", jobs.evaluate_monitors, R.EVALUATE_MONITORS, False),
 ]
 
 
