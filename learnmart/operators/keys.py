@@ -30,3 +30,15 @@ def assign_keys(df: DataFrame, order_by: Sequence[str], key: str = "id", start:
             .withColumn(key, (F.coalesce(F.col("__off"), F.lit(0)) + F.col("__rn") + (start - 1))
                         .cast("bigint"))
             .drop("__pid", "__rn", "__off"))
+
+
+def seeded_sample(df: DataFrame, n: int, seed: int, by: Sequence[str] | None = None) -> DataFrame:
+    """``n`` rows chosen by a seeded hash of ``by`` (default: all columns).
+
+    The same seed picks the same rows on any cluster and partitioning;
+    Spark plans it as a top-k (each task keeps its best ``n``), so no task
+    holds more than ``n`` rows of the choice.
+    """
+    cols = list(by or df.columns)
+    return (df.withColumn("__h", F.xxhash64(*cols, F.lit(seed)))
+            .orderBy("__h", *cols).limit(n).drop("__h"))
