@@ -88,16 +88,23 @@ def run_suite(spark: SparkSession, checks, run_ts=None) -> DataFrame:
     Each check is a separate small job, so one broken input cannot hide the
     verdicts of the others. Returns the four result rows.
     """
-    rows = []
-    for name, build in checks:
+    from concurrent.futures import ThreadPoolExecutor
+
+    def evaluate(name, build):
         try:
-            rows.extend(build().collect())
+            return build().collect()
         except Exception as exc:  # a failing check is reported, never raised
             err = spark.range(1).select(*check_row(
                 name, F.lit(0), F.lit(0), F.lit(0), F.lit(False),
                 F.create_map().cast("map<string,bigint>"),
                 F.lit(f"error: {type(exc).__name__}: {str(exc)[:200]}"), run_ts))
-            rows.extend(err.collect())
+            return err.collect()
+
+    # The checks are independent jobs; submitting them together lets them
+    # share the executors, and each keeps its own error handling.
+    with ThreadPoolExecutor(max_workers=max(1, len(checks))) as pool:
+        futures = [pool.submit(evaluate, name, build) for name, build in checks]
+        rows = [r for f in futures for r in f.result()]
     schema = spark.range(1).select(*check_row(
         "x", F.lit(0), F.lit(0), F.lit(0), F.lit(True), F.create_map().cast("map<string,bigint>"),
         F.lit(""), run_ts)).schema

@@ -29,6 +29,7 @@ SUMMARY_TABLES = ("dws_student_summary", "dws_order_summary", "dws_course_summar
 MART_TABLES = ("ads_order_daily", "ads_student_profile", "ads_course_analysis",
                "ads_learning_daily")
 ALL_TABLES = RAW_TABLES + DIM_TABLES + DETAIL_TABLES + SUMMARY_TABLES + MART_TABLES
+LAYERS = (RAW_TABLES, DIM_TABLES, DETAIL_TABLES, SUMMARY_TABLES, MART_TABLES)
 
 _LOADERS = {"ods_students": raw.load_students, "ods_courses": raw.load_courses,
             "ods_orders": raw.load_orders, "ods_learning_records": raw.load_learning_records}
@@ -108,16 +109,35 @@ class Refresh:
             self._read_manifest()
         else:
             self._write_manifest()
-        redo = not resume
-        for name in tables:
-            if not redo and self.store.is_complete(name, self.run_id):
-                continue
-            redo = True  # this table and every later one are rebuilt whole
-            self.store.write(self.build(name), name, self.run_id)
+        todo = list(tables)
+        if resume:
+            # Keep the complete prefix; the first incomplete table and every
+            # later one are rebuilt whole.
+            done = 0
+            while done < len(todo) and self.store.is_complete(todo[done], self.run_id):
+                done += 1
+            todo = todo[done:]
+        for layer in LAYERS:
+            batch = [n for n in layer if n in todo]
+            if batch:
+                self._write_layer(batch)
         if checks and all(self.store.is_complete(n, self.run_id) for n in ALL_TABLES):
             self.store.write(self.quality_results(), "quality_results", self.run_id)
         return self.counts(report or tables)
 
+    def _write_layer(self, names) -> None:
+        """Write the tables of one layer; they are independent, so their Spark
+        jobs are submitted together and share the executors. The next layer
+        starts only after every table of this one is committed."""
+        from concurrent.futures import ThreadPoolExecutor
+
+        def write(name):
+            self.store.write(self.build(name), name, self.run_id)
+
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            for f in [pool.submit(write, n) for n in names]:
+                f.result()
+
     def quality_results(self) -> DataFrame:
         t, ts = self.t, self.run_ts
         checks = [
