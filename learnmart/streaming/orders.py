@@ -13,6 +13,8 @@ failure rewrites the same versions, so nothing is lost or counted twice.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,19 +68,28 @@ class OrderStreamSink:
         versions = (store.read(VERSIONS, prev) if prev
                     else spark.createDataFrame([], ORDERS))
         batch = batch.persist()
+        merged = None
         try:
             merged, current, rejects = merges.merge_orders(versions, batch)
+            # Persisting the merge lets the current table, the rejects and the
+            # mart reuse it instead of each recomputing it.
+            merged = merged.persist()
             rid = _run_id(batch_id)
-            store.write(rejects, REJECTS, rid)
-            store.write(current, CURRENT, rid)
+            jobs = [lambda: store.write(rejects, REJECTS, rid),
+                    lambda: store.write(current, CURRENT, rid)]
             if self.students is not None:
-                self._refresh_daily(store, versions, store.read(CURRENT, rid), batch, prev, rid)
+                jobs.append(lambda: self._refresh_daily(store, versions, current, batch, prev, rid))
+            with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+                for f in [pool.submit(j) for j in jobs]:
+                    f.result()
             # The versions table is written last and its run recorded: once it
             # is complete, every table of this batch is.
             store.write(merged, VERSIONS, rid)
             store.record(VERSIONS, rid)
         finally:
             batch.unpersist()
+            if merged is not None:
+                merged.unpersist()
         self._last = (batch_id, rid)
 
     def _refresh_daily(self, store, old_versions, current, batch, prev, rid) -> None:
@@ -105,12 +116,24 @@ class OrderStreamSink:
 def start_order_stream(spark: SparkSession, landing_dir: str, root: str, checkpoint: str,
                        students: DataFrame | None = None, courses: DataFrame | None = None,
                        files_per_batch: int = 1, run_ts=None):
-    """Consume every order file now in ``landing_dir`` and stop (``availableNow``)."""
-    stream = (spark.readStream.schema(ORDERS).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(landing_dir))
-    q = (stream.writeStream.foreachBatch(OrderStreamSink(root, students, courses, run_ts))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+    """Consume every order file now in ``landing_dir`` and stop (``availableNow``).
+
+    The static sides (students, courses) are persisted for the life of the
+    query, so each micro-batch joins against them without recomputing them.
+    """
+    students = students.persist() if students is not None else None
+    courses = courses.persist() if courses is not None else None
+    statics = [d for d in (students, courses) if d is not None]
+    try:
+        stream = (spark.readStream.schema(ORDERS).option("maxFilesPerTrigger", files_per_batch)
+                  .parquet(landing_dir))
+        sink = OrderStreamSink(root, students, courses, run_ts)
+        q = (stream.writeStream.foreachBatch(sink)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        q.awaitTermination()
+    finally:
+        for d in statics:
+            d.unpersist()
     return q
 
 
