@@ -3,17 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row aggregate to every row of ``df``.
 
-    ``one_row`` must be a global aggregate (exactly one row). It is broadcast
-    and joined on a constant key, an equi-join with a single build row, so
-    no pairs are generated and the large side is never shuffled.
+    ``one_row`` must be a global aggregate (exactly one row). Each column
+    becomes a scalar subquery, which Spark runs once (identical subqueries
+    are shared) and inlines as a literal: no join, no pairs, and the large
+    side is never shuffled for it.
     """
-    key = "__scalar_key"
-    return (df.withColumn(key, F.lit(1))
-            .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key)
-            .drop(key))
+    return df.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])
