@@ -479,3 +479,15 @@ def synth_learning(spark: SparkSession, source_dir: str, seed: int = 17) -> Data
     wh = _wh(spark, source_dir)
     n = wh.raw("ods_learning_records").count()
     return synth.synth_learning(wh.orders, n, seed, wh.as_of)
+
+
+def course_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per listed course: ordering, paying, learning and completing students."""
+    wh = _wh(spark, source_dir)
+    return reports.course_funnel(wh.courses, wh.order_detail, wh.learning_detail)
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Registration-month cohorts and the share of each active in every later month."""
+    wh = _wh(spark, source_dir)
+    return reports.cohort_retention(wh.student_detail, wh.order_detail, wh.learning_detail)

@@ -192,3 +192,65 @@ def learning_trend(learning_daily: DataFrame, as_of=None, days: int = 30) -> Dat
                  F.sum("total_duration_hour").cast("decimal(28,2)").alias("total_hours"),
                  exact_mean("total_duration_hour").cast("decimal(18,2)").alias("avg_hours"))
             .orderBy(F.col("dt").desc()))
+
+
+def course_funnel(courses: DataFrame, order_detail: DataFrame, learning_detail: DataFrame) -> DataFrame:
+    """Per listed course: students who ordered, paid, learned and completed a lesson.
+
+    Facts are first reduced to one row of flags per (course, student), so each
+    count is a plain sum and no distinct aggregation (or ``Expand``) is needed;
+    a course holding a third of the activity is reduced map-side like any other.
+    """
+    orders = order_detail.select("course_id", "student_id", F.lit(1).alias("ordered"),
+                                 F.col("is_paid").cast("int").alias("paid"),
+                                 F.lit(0).alias("learned"), F.lit(0).alias("completed"))
+    learning = learning_detail.select(
+        "course_id", "student_id", F.lit(0).alias("ordered"), F.lit(0).alias("paid"),
+        F.lit(1).alias("learned"),
+        F.when(F.col("is_completed") == 1, F.lit(1)).otherwise(F.lit(0)).alias("completed"))
+    per_student = (orders.unionByName(learning)
+                   .groupBy("course_id", "student_id")
+                   .agg(*[F.max(c).alias(c) for c in ("ordered", "paid", "learned", "completed")]))
+    per_course = per_student.groupBy("course_id").agg(
+        *[F.sum(c).cast("bigint").alias(n) for c, n in (
+            ("ordered", "ordering_students"), ("paid", "paying_students"),
+            ("learned", "learning_students"), ("completed", "completing_students"))])
+    listed = courses.filter(F.col("status") == 1).select("course_id", "course_name", "category_name")
+    out = listed.join(per_course, "course_id", "left")
+    counts = ("ordering_students", "paying_students", "learning_students", "completing_students")
+    return out.select(
+        "course_id", "course_name", "category_name",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
+        percent(F.coalesce(F.col("paying_students"), F.lit(0)), "ordering_students", on_zero=0)
+        .cast("decimal(18,2)").alias("pay_rate"),
+        percent(F.coalesce(F.col("completing_students"), F.lit(0)), "learning_students", on_zero=0)
+        .cast("decimal(18,2)").alias("completion_rate"))
+
+
+def cohort_retention(student_detail: DataFrame, order_detail: DataFrame,
+                     learning_detail: DataFrame) -> DataFrame:
+    """Students by registration month and the share active in each later month.
+
+    Active means ordered or learned in that month. Activity is reduced to
+    distinct (student, month) pairs before it meets the cohorts, and the
+    cohort sizes are a grouped count joined back by month.
+    """
+    month = F.trunc
+    cohorts = (student_detail.filter(F.col("register_date").isNotNull())
+               .select("student_id", month("register_date", "month").alias("cohort_month")))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    activity = (order_detail.select("student_id", month("order_date", "month").alias("m"))
+                .unionByName(learning_detail.select("student_id",
+                                                    month("learning_date", "month").alias("m")))
+                .filter(F.col("m").isNotNull()).distinct())
+    active = (activity.join(cohorts, "student_id")
+              .withColumn("months_since", F.months_between("m", "cohort_month").cast("int"))
+              .filter(F.col("months_since") >= 0)
+              .groupBy("cohort_month", "months_since")
+              .agg(F.count(F.lit(1)).alias("active_students")))
+    return (active.join(sizes, "cohort_month")
+            .select("cohort_month", F.col("months_since").cast("int"),
+                    F.col("cohort_size").cast("bigint"), F.col("active_students").cast("bigint"),
+                    percent("active_students", "cohort_size").cast("decimal(18,2)")
+                    .alias("retention_rate"))
+            .orderBy("cohort_month", "months_since"))

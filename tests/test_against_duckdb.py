@@ -69,6 +69,8 @@ CASES = [
     ("resolve_hierarchy_paths", jobs.resolve_hierarchy_paths, R.RESOLVE_HIERARCHY_PATHS, False),
     ("reconcile_amounts", jobs.reconcile_amounts, R.RECONCILE_AMOUNTS, False),
     ("evaluate_monitors", jobs.evaluate_monitors, R.EVALUATE_MONITORS, False),
+    ("course_funnel", jobs.course_funnel, R.COURSE_FUNNEL, False),
+    ("cohort_retention", jobs.cohort_retention, R.COHORT_RETENTION, True),
 ]
 
 
