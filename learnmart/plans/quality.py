@@ -226,16 +226,11 @@ def append_history(results: DataFrame, history_path: str, run_id: str, run_date)
     they are.
     """
     from learnmart.functions.columns import date_literal
-    spark = results.sparkSession
     batch = results.select(F.lit(run_id).alias("run_id"),
                            date_literal(run_date).alias("run_date"),
                            *HISTORY_COLUMNS[2:])
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (batch.write.mode("overwrite").partitionBy("run_date", "run_id").parquet(history_path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_date", "run_id").parquet(history_path))
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
