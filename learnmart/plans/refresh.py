@@ -123,6 +123,8 @@ class Refresh:
                 self._write_layer(batch)
         if checks and all(self.store.is_complete(n, self.run_id) for n in ALL_TABLES):
             self.store.write(self.quality_results(), "quality_results", self.run_id)
+            self.store.write(quality.suite_verdict(self.t("quality_results")), "quality_verdict",
+                             self.run_id)
         return self.counts(report or tables)
 
     def _write_layer(self, names) -> None:

@@ -137,24 +137,3 @@ class Warehouse:
     @cached_property
     def learning_daily(self) -> DataFrame:
         return marts.learning_daily(self.learning_summary)
-
-    def tables(self) -> dict[str, DataFrame]:
-        """All derived tables of a refresh, in build order (legacy mode)."""
-        return {
-            "dim_date": self.dim_date,
-            "dim_region": self.dim_region,
-            "dim_course_category": self.dim_course_category,
-            "dim_payment_method": self.dim_payment_method,
-            "dwd_student_detail": self.student_detail,
-            "dwd_order_detail": self.order_detail,
-            "dwd_learning_detail": self.learning_detail,
-            "dws_student_summary": self.student_summary(),
-            "dws_order_summary": self.order_summary,
-            "dws_course_summary": self.course_summary(),
-            "dws_learning_summary": self.learning_summary,
-            "dws_region_summary": self.region_summary(),
-            "ads_order_daily": self.order_daily,
-            "ads_student_profile": self.student_profile(),
-            "ads_course_analysis": self.course_analysis(),
-            "ads_learning_daily": self.learning_daily,
-        }

@@ -22,19 +22,3 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(source_dir, name))
-
-
-class RawTables:
-    """The raw feeds of one source folder, scanned lazily on access."""
-
-    def __init__(self, spark: SparkSession, source_dir: str):
-        self.spark = spark
-        self.source_dir = source_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.source_dir, name)
-
-    def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.source_dir, name)
