@@ -55,32 +55,39 @@ def rejects_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
 # Dimensions ----------------------------------------------------------------
 
 def build_dim_date(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Calendar from one year before ``as_of`` to ``as_of`` with weeks, weekdays and holidays."""
     return _wh(spark, source_dir, as_of).dim_date
 
 
 def build_dim_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Province and city dimension with ids and parent links, from the place seed."""
     return _wh(spark, source_dir).dim_region
 
 
 def build_dim_course_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Two-level course category dimension with ids from seed positions."""
     return _wh(spark, source_dir).dim_course_category
 
 
 # Detail layer --------------------------------------------------------------
 
 def build_student_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current students with masked contacts, decoded labels and age groups."""
     return _wh(spark, source_dir).student_detail
 
 
 def build_student_detail_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Student detail with ``region_id`` resolved from the region dimension."""
     return _wh(spark, source_dir).student_detail_corrected
 
 
 def build_order_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current orders with discount rate, labels, dates and the paid flag."""
     return _wh(spark, source_dir).order_detail
 
 
 def build_learning_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current learning records with hours, progress level and date."""
     return _wh(spark, source_dir).learning_detail
 
 
@@ -95,121 +102,149 @@ def mask_contacts_strict(spark: SparkSession, source_dir: str) -> DataFrame:
 # Summary layer -------------------------------------------------------------
 
 def build_student_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lifetime orders and learning per student, legacy figures (fan-out)."""
     return _wh(spark, source_dir).student_summary()
 
 
 def build_student_summary_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lifetime orders and learning per student, true totals."""
     return _wh(spark, source_dir).student_summary(CORRECTED)
 
 
 def build_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dated orders by day, place, category and payment method."""
     return _wh(spark, source_dir).order_summary
 
 
 def build_course_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and learning per listed course, legacy figures (fan-out)."""
     return _wh(spark, source_dir).course_summary()
 
 
 def build_course_summary_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and learning per listed course, true totals."""
     return _wh(spark, source_dir).course_summary(CORRECTED)
 
 
 def build_learning_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dated learning per day, student and course."""
     return _wh(spark, source_dir).learning_summary
 
 
 def build_region_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Students, orders and learning per day and city, legacy single-date filing."""
     return _wh(spark, source_dir).region_summary()
 
 
 def build_region_summary_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Students, orders and learning per day and city, each fact on its own date."""
     return _wh(spark, source_dir).region_summary(CORRECTED)
 
 
 # Mart layer ----------------------------------------------------------------
 
 def build_order_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily order mart: counts, GMV, averages and cancel rate."""
     return _wh(spark, source_dir).order_daily
 
 
 def build_student_profile(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Student profile mart, legacy figures (tenure from the first order)."""
     return _wh(spark, source_dir, as_of).student_profile()
 
 
 def build_student_profile_corrected(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Student profile mart, true totals, tenure from registration."""
     return _wh(spark, source_dir, as_of).student_profile(CORRECTED)
 
 
 def build_course_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Course analysis mart, legacy figures (completion may exceed 100)."""
     return _wh(spark, source_dir).course_analysis()
 
 
 def build_course_analysis_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Course analysis mart, completion over ordering students."""
     return _wh(spark, source_dir).course_analysis(CORRECTED)
 
 
 def build_learning_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily learning mart per student and course."""
     return _wh(spark, source_dir).learning_daily
 
 
 # Reports -------------------------------------------------------------------
 
 def gmv_trend(spark: SparkSession, source_dir: str, as_of=None, days: int = 7) -> DataFrame:
+    """Daily GMV of the last ``days`` days before ``as_of``, newest first."""
     wh = _wh(spark, source_dir, as_of)
     return reports.gmv_trend(wh.order_daily, wh.as_of, days)
 
 
 def monthly_gmv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly GMV with the mean of the daily average order."""
     return reports.monthly_gmv(_wh(spark, source_dir).order_daily)
 
 
 def payment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid orders per payment method and their share."""
     return reports.payment_mix(_wh(spark, source_dir).order_detail)
 
 
 def order_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All, paid, cancelled and refunded orders as four labelled rows."""
     return reports.order_funnel(_wh(spark, source_dir).order_detail)
 
 
 def top_regions(spark: SparkSession, source_dir: str, k: int = 10, as_of=None) -> DataFrame:
+    """The ``k`` places with most students."""
     return reports.top_regions(_wh(spark, source_dir, as_of).student_profile(), k)
 
 
 def vip_spend(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Spending by VIP level, diamond down to regular."""
     return reports.vip_spend(_wh(spark, source_dir, as_of).student_profile())
 
 
 def top_students(spark: SparkSession, source_dir: str, k: int = 100, as_of=None) -> DataFrame:
+    """The ``k`` students who spent most."""
     return reports.top_students(_wh(spark, source_dir, as_of).student_profile(), k)
 
 
 def student_lifecycle(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Students by lifecycle stage of days since first order."""
     return reports.student_lifecycle(_wh(spark, source_dir, as_of).student_profile())
 
 
 def top_courses(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` best-selling courses."""
     return reports.top_courses(_wh(spark, source_dir).course_analysis(), k)
 
 
 def category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales by course category."""
     return reports.category_sales(_wh(spark, source_dir).course_analysis())
 
 
 def high_completion_courses(spark: SparkSession, source_dir: str, min_rate=80) -> DataFrame:
+    """Courses whose completion rate reaches ``min_rate``."""
     return reports.high_completion_courses(_wh(spark, source_dir).course_analysis(), min_rate)
 
 
 def course_quality_score(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    """Top ``k`` courses by the composite quality score."""
     return reports.course_quality_score(_wh(spark, source_dir).course_analysis(), k)
 
 
 def active_learners(spark: SparkSession, source_dir: str, as_of=None, days: int = 30,
                     k: int = 50) -> DataFrame:
+    """The ``k`` most active learners of the window."""
     wh = _wh(spark, source_dir, as_of)
     return reports.active_learners(wh.learning_daily, wh.as_of, days, k)
 
 
 def learning_trend(spark: SparkSession, source_dir: str, as_of=None, days: int = 30) -> DataFrame:
+    """Daily learning trend of the window, newest first."""
     wh = _wh(spark, source_dir, as_of)
     return reports.learning_trend(wh.learning_daily, wh.as_of, days)
 
@@ -270,28 +305,33 @@ def resume_refresh_warehouse(spark: SparkSession, source_dir: str, run_id: str,
 # Quality ---------------------------------------------------------------------
 
 def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count and NULL key counts of the order detail."""
     from learnmart.plans import quality
     return quality.null_profile(_wh(spark, source_dir).order_detail)
 
 
 def amount_consistency(spark: SparkSession, source_dir: str, tol="0.01") -> DataFrame:
+    """Orders whose paid amount misses amount minus discount by more than ``tol``."""
     from learnmart.plans import quality
     return quality.amount_consistency(_wh(spark, source_dir).order_detail, tol)
 
 
 def table_diff_orders_replica(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders only in one system or changed in amounts or status."""
     from learnmart.plans import quality
     wh = _wh(spark, source_dir)
     return quality.orders_vs_replica_diff(wh.orders, wh.raw("orders_replica"))
 
 
 def diff_stats_orders_replica(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One check row summarising the order diff against the replica."""
     from learnmart.plans import quality
     wh = _wh(spark, source_dir)
     return quality.orders_vs_replica_stats(wh.orders, wh.raw("orders_replica"), wh.run_ts)
 
 
 def key_parity_orders_replica(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key-only parity of current orders against the replica."""
     from learnmart.plans import quality
     wh = _wh(spark, source_dir)
     return quality.orders_key_parity(wh.orders, wh.raw("orders_replica"), wh.run_ts)
@@ -305,33 +345,39 @@ def quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reconcile_detail_to_summary(spark: SparkSession, source_dir: str, tol=5) -> DataFrame:
+    """Order detail rows against summed summary counts (below ``tol`` %)."""
     from learnmart.plans import quality
     wh = _wh(spark, source_dir)
     return quality.detail_to_summary(wh.order_detail, wh.order_summary, tol, wh.run_ts)
 
 
 def reconcile_summary_to_mart(spark: SparkSession, source_dir: str, tol=1) -> DataFrame:
+    """Summary order counts against the daily mart (below ``tol`` %)."""
     from learnmart.plans import quality
     wh = _wh(spark, source_dir)
     return quality.summary_to_mart(wh.order_summary, wh.order_daily, tol, wh.run_ts)
 
 
 def layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of each raw table as stored."""
     from learnmart.plans import quality
     return quality.layer_row_counts(spark, source_dir)
 
 
 def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL or repeated key values of the raw feeds."""
     from learnmart.plans import quality
     return quality.key_violations(spark, source_dir)
 
 
 def evaluate_monitors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three threshold monitors and their alerts."""
     from learnmart.plans import quality
     return quality.evaluate_monitors(_wh(spark, source_dir))
 
 
 def reconcile_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Money totals of the detail layer against the summaries and the daily mart."""
     from learnmart.plans import quality
     return quality.reconcile_amounts(_wh(spark, source_dir))
 
@@ -356,6 +402,7 @@ def quality_history(spark: SparkSession, source_dir: str, run_id=None, run_date=
 
 def validate_student_records(spark: SparkSession, source_dir: str,
                              honor_nullable: bool = False) -> DataFrame:
+    """Student source records judged against the students v1 contract."""
     from learnmart.plans import contracts
     return contracts.validate_records(_wh(spark, source_dir).raw("source_records"),
                                       contracts.STUDENTS_V1, honor_nullable)
@@ -363,17 +410,20 @@ def validate_student_records(spark: SparkSession, source_dir: str,
 
 def validate_order_records(spark: SparkSession, source_dir: str,
                            honor_nullable: bool = False) -> DataFrame:
+    """Order source records judged against the orders v1 contract."""
     from learnmart.plans import contracts
     return contracts.validate_records(_wh(spark, source_dir).raw("source_records"),
                                       contracts.ORDERS_V1, honor_nullable)
 
 
 def validate_by_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every source record judged by the contract its schema id names."""
     from learnmart.plans import contracts
     return contracts.validate_by_version(_wh(spark, source_dir).raw("source_records"))
 
 
 def validate_envelope(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source system and ingest time present on every record."""
     from learnmart.plans import contracts
     return contracts.validate_envelope(_wh(spark, source_dir).raw("source_records"))
 
@@ -421,27 +471,32 @@ def merge_student_versions(spark: SparkSession, source_dir: str,
 # Hierarchies, approximations, synthetic tables -------------------------------
 
 def resolve_hierarchy_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Root, depth and path of every region and category node."""
     from learnmart.plans import hierarchy
     wh = _wh(spark, source_dir)
     return hierarchy.resolve_paths(hierarchy.hierarchy_nodes(wh.dim_region, wh.dim_course_category))
 
 
 def approx_daily_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order date: orders and estimated distinct buyers."""
     from learnmart.plans import approx
     return approx.daily_buyers(_wh(spark, source_dir).order_detail)
 
 
 def approx_course_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per course: records and estimated distinct learners."""
     from learnmart.plans import approx
     return approx.course_reach(_wh(spark, source_dir).learning)
 
 
 def approx_top_courses_by_sales(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` courses with most orders."""
     from learnmart.plans import approx
     return approx.top_courses_by_sales(_wh(spark, source_dir).orders, k)
 
 
 def approx_paid_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quartiles and 95th percentile of paid amounts per category."""
     from learnmart.plans import approx
     wh = _wh(spark, source_dir)
     return approx.paid_amount_quantiles(wh.order_detail, wh.courses)

@@ -20,6 +20,12 @@ LEGACY, COR = summary.LEGACY, summary.CORRECTED
 
 
 class Warehouse:
+    """Every warehouse table of one source folder as a lazily built DataFrame.
+
+    ``as_of`` is the run date (tenure, calendars, trailing windows) and
+    ``run_ts`` the audit time stamped on summaries and marts.
+    """
+
     def __init__(self, spark: SparkSession, source_dir: str, as_of=None, run_ts=None):
         self.spark = spark
         self.source_dir = source_dir
