@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from learnmart.operators.contract_rules import validate_by_id
 from learnmart.plans.contracts import CONTRACTS, VERDICT_COLUMNS
+from learnmart.session import checkpoint_dir
 from learnmart.sources.schemas import SOURCE_RECORDS
 
 
@@ -34,8 +35,11 @@ class GateSink:
 
 
 def start_gate_stream(spark: SparkSession, landing_dir: str, accepted_dir: str,
-                      quarantine_dir: str, checkpoint: str, files_per_batch: int = 1):
+                      quarantine_dir: str, checkpoint: str | None, files_per_batch: int = 1):
     """Judge every record file now in ``landing_dir`` and stop (``availableNow``)."""
+    # Without an explicit folder, offsets and state go under the cluster's
+    # shared checkpoint folder (spark.checkpoint.dir).
+    checkpoint = checkpoint or f"{checkpoint_dir(spark)}/gate-stream"
     stream = (spark.readStream.schema(SOURCE_RECORDS).option("maxFilesPerTrigger", files_per_batch)
               .parquet(landing_dir))
     q = (stream.writeStream.foreachBatch(GateSink(accepted_dir, quarantine_dir))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnmart.plans import detail, marts, merges, summary
+from learnmart.session import checkpoint_dir
 from learnmart.sources.schemas import ORDERS
 from learnmart.sources.store import TableStore
 
@@ -113,7 +114,7 @@ class OrderStreamSink:
         store.write(fresh, DAILY, rid)
 
 
-def start_order_stream(spark: SparkSession, landing_dir: str, root: str, checkpoint: str,
+def start_order_stream(spark: SparkSession, landing_dir: str, root: str, checkpoint: str | None,
                        students: DataFrame | None = None, courses: DataFrame | None = None,
                        files_per_batch: int = 1, run_ts=None):
     """Consume every order file now in ``landing_dir`` and stop (``availableNow``).
@@ -121,6 +122,9 @@ def start_order_stream(spark: SparkSession, landing_dir: str, root: str, checkpo
     The static sides (students, courses) are persisted for the life of the
     query, so each micro-batch joins against them without recomputing them.
     """
+    # Without an explicit folder, offsets and state go under the cluster's
+    # shared checkpoint folder (spark.checkpoint.dir).
+    checkpoint = checkpoint or f"{checkpoint_dir(spark)}/orders-stream"
     students = students.persist() if students is not None else None
     courses = courses.persist() if courses is not None else None
     statics = [d for d in (students, courses) if d is not None]
