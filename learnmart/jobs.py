@@ -8,13 +8,20 @@ first and return their summaries.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from learnmart.functions.columns import ts_literal
+from learnmart.functions.masking import mask_email_keep_length, mask_phone_strict
 from learnmart.functions.runtime import DEFAULT_AS_OF
-from learnmart.plans import reports
+from learnmart.plans import approx, contracts, hierarchy, merges, quality, raw, reports, synth
+from learnmart.plans.refresh import (DETAIL_TABLES, DIM_TABLES, MART_TABLES, RAW_TABLES,
+                                     SUMMARY_TABLES, Refresh, new_run_id)
 from learnmart.plans.summary import CORRECTED
 from learnmart.plans.warehouse import Warehouse
+from learnmart.session import warehouse_root
 
 
 def _wh(spark, source_dir, as_of=None, run_ts=None) -> Warehouse:
@@ -45,7 +52,6 @@ def load_raw_learning_records(spark: SparkSession, source_dir: str) -> DataFrame
 
 def rejects_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many delivered rows each raw feed quarantines, per rule broken."""
-    from learnmart.plans import raw
     wh = _wh(spark, source_dir)
     return raw.rejects_by_reason({n: wh.rejects(n) for n in
                                   ("ods_students", "ods_courses", "ods_orders",
@@ -93,7 +99,6 @@ def build_learning_detail(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mask_contacts_strict(spark: SparkSession, source_dir: str) -> DataFrame:
     """Length-keeping masks of every current student's phone and e-mail."""
-    from learnmart.functions.masking import mask_email_keep_length, mask_phone_strict
     return _wh(spark, source_dir).students.select(
         "student_id", mask_phone_strict("phone").alias("phone_strict"),
         mask_email_keep_length("email").alias("email_strict"))
@@ -252,8 +257,6 @@ def learning_trend(spark: SparkSession, source_dir: str, as_of=None, days: int =
 # Refreshes ------------------------------------------------------------------
 
 def _refresh(spark, source_dir, as_of=None, run_id=None, root=None):
-    from learnmart.plans.refresh import Refresh, new_run_id
-    from learnmart.session import warehouse_root
     return Refresh(spark, source_dir, root or warehouse_root(spark), run_id or new_run_id(as_of),
                    as_of)
 
@@ -261,14 +264,12 @@ def _refresh(spark, source_dir, as_of=None, run_id=None, root=None):
 def init_dimensions(spark: SparkSession, source_dir: str, as_of=None, run_id=None,
                     root=None) -> DataFrame:
     """Write the four dimensions for a run date; report their row counts."""
-    from learnmart.plans.refresh import DIM_TABLES
     return _refresh(spark, source_dir, as_of, run_id, root).run(DIM_TABLES, checks=False)
 
 
 def refresh_detail_layer(spark: SparkSession, source_dir: str, as_of=None, run_id=None,
                          root=None) -> DataFrame:
     """Write current raw tables and the detail layer; report the detail row counts."""
-    from learnmart.plans.refresh import DETAIL_TABLES, RAW_TABLES
     return _refresh(spark, source_dir, as_of, run_id, root).run(
         RAW_TABLES + DETAIL_TABLES, checks=False, report=DETAIL_TABLES)
 
@@ -276,7 +277,6 @@ def refresh_detail_layer(spark: SparkSession, source_dir: str, as_of=None, run_i
 def refresh_summary_layer(spark: SparkSession, source_dir: str, as_of=None, run_id=None,
                           root=None) -> DataFrame:
     """Write raw, detail and summary layers; report the summary row counts."""
-    from learnmart.plans.refresh import DETAIL_TABLES, RAW_TABLES, SUMMARY_TABLES
     return _refresh(spark, source_dir, as_of, run_id, root).run(
         RAW_TABLES + DETAIL_TABLES + SUMMARY_TABLES, checks=False, report=SUMMARY_TABLES)
 
@@ -284,7 +284,6 @@ def refresh_summary_layer(spark: SparkSession, source_dir: str, as_of=None, run_
 def refresh_mart_layer(spark: SparkSession, source_dir: str, as_of=None, run_id=None,
                        root=None) -> DataFrame:
     """Write raw, detail, summary and mart layers; report the mart row counts."""
-    from learnmart.plans.refresh import DETAIL_TABLES, MART_TABLES, RAW_TABLES, SUMMARY_TABLES
     return _refresh(spark, source_dir, as_of, run_id, root).run(
         RAW_TABLES + DETAIL_TABLES + SUMMARY_TABLES + MART_TABLES, checks=False,
         report=MART_TABLES)
@@ -306,89 +305,73 @@ def resume_refresh_warehouse(spark: SparkSession, source_dir: str, run_id: str,
 
 def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row count and NULL key counts of the order detail."""
-    from learnmart.plans import quality
     return quality.null_profile(_wh(spark, source_dir).order_detail)
 
 
 def amount_consistency(spark: SparkSession, source_dir: str, tol="0.01") -> DataFrame:
     """Orders whose paid amount misses amount minus discount by more than ``tol``."""
-    from learnmart.plans import quality
     return quality.amount_consistency(_wh(spark, source_dir).order_detail, tol)
 
 
 def table_diff_orders_replica(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders only in one system or changed in amounts or status."""
-    from learnmart.plans import quality
     wh = _wh(spark, source_dir)
     return quality.orders_vs_replica_diff(wh.orders, wh.raw("orders_replica"))
 
 
 def diff_stats_orders_replica(spark: SparkSession, source_dir: str) -> DataFrame:
     """One check row summarising the order diff against the replica."""
-    from learnmart.plans import quality
     wh = _wh(spark, source_dir)
     return quality.orders_vs_replica_stats(wh.orders, wh.raw("orders_replica"), wh.run_ts)
 
 
 def key_parity_orders_replica(spark: SparkSession, source_dir: str) -> DataFrame:
     """Key-only parity of current orders against the replica."""
-    from learnmart.plans import quality
     wh = _wh(spark, source_dir)
     return quality.orders_key_parity(wh.orders, wh.raw("orders_replica"), wh.run_ts)
 
 
 def quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """The four cross-layer checks, each evaluated on its own."""
-    from learnmart.plans import quality
     wh = _wh(spark, source_dir)
     return quality.run_suite(spark, quality.suite_checks(wh), wh.run_ts)
 
 
 def reconcile_detail_to_summary(spark: SparkSession, source_dir: str, tol=5) -> DataFrame:
     """Order detail rows against summed summary counts (below ``tol`` %)."""
-    from learnmart.plans import quality
     wh = _wh(spark, source_dir)
     return quality.detail_to_summary(wh.order_detail, wh.order_summary, tol, wh.run_ts)
 
 
 def reconcile_summary_to_mart(spark: SparkSession, source_dir: str, tol=1) -> DataFrame:
     """Summary order counts against the daily mart (below ``tol`` %)."""
-    from learnmart.plans import quality
     wh = _wh(spark, source_dir)
     return quality.summary_to_mart(wh.order_summary, wh.order_daily, tol, wh.run_ts)
 
 
 def layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows of each raw table as stored."""
-    from learnmart.plans import quality
     return quality.layer_row_counts(spark, source_dir)
 
 
 def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL or repeated key values of the raw feeds."""
-    from learnmart.plans import quality
     return quality.key_violations(spark, source_dir)
 
 
 def evaluate_monitors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The three threshold monitors and their alerts."""
-    from learnmart.plans import quality
     return quality.evaluate_monitors(_wh(spark, source_dir))
 
 
 def reconcile_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Money totals of the detail layer against the summaries and the daily mart."""
-    from learnmart.plans import quality
     return quality.reconcile_amounts(_wh(spark, source_dir))
 
 
 def quality_history(spark: SparkSession, source_dir: str, run_id=None, run_date=None,
                     history_path=None) -> DataFrame:
     """Append this run's suite results to the history (idempotent per run id)."""
-    import datetime as dt
-
-    from learnmart.plans import quality
-    from learnmart.session import warehouse_root
     now = dt.datetime.now()
     run_id = run_id or now.strftime("%Y%m%dT%H%M%S")
     run_date = run_date or now.date()
@@ -403,7 +386,6 @@ def quality_history(spark: SparkSession, source_dir: str, run_id=None, run_date=
 def validate_student_records(spark: SparkSession, source_dir: str,
                              honor_nullable: bool = False) -> DataFrame:
     """Student source records judged against the students v1 contract."""
-    from learnmart.plans import contracts
     return contracts.validate_records(_wh(spark, source_dir).raw("source_records"),
                                       contracts.STUDENTS_V1, honor_nullable)
 
@@ -411,20 +393,17 @@ def validate_student_records(spark: SparkSession, source_dir: str,
 def validate_order_records(spark: SparkSession, source_dir: str,
                            honor_nullable: bool = False) -> DataFrame:
     """Order source records judged against the orders v1 contract."""
-    from learnmart.plans import contracts
     return contracts.validate_records(_wh(spark, source_dir).raw("source_records"),
                                       contracts.ORDERS_V1, honor_nullable)
 
 
 def validate_by_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every source record judged by the contract its schema id names."""
-    from learnmart.plans import contracts
     return contracts.validate_by_version(_wh(spark, source_dir).raw("source_records"))
 
 
 def validate_envelope(spark: SparkSession, source_dir: str) -> DataFrame:
     """Source system and ingest time present on every record."""
-    from learnmart.plans import contracts
     return contracts.validate_envelope(_wh(spark, source_dir).raw("source_records"))
 
 
@@ -434,9 +413,6 @@ def contract_gate(spark: SparkSession, source_dir: str, max_bad_pct=5, enforce:
 
     With ``enforce`` the job raises when the bad share exceeds ``max_bad_pct``.
     """
-    from learnmart.plans import contracts
-    from learnmart.plans.refresh import new_run_id
-    from learnmart.session import warehouse_root
     base = out_dir or f"{warehouse_root(spark)}/contract_gate/{new_run_id()}"
     return contracts.contract_gate(_wh(spark, source_dir).raw("source_records"),
                                    f"{base}/accepted", f"{base}/quarantine", max_bad_pct, enforce)
@@ -447,8 +423,6 @@ def contract_gate(spark: SparkSession, source_dir: str, max_bad_pct=5, enforce:
 def merge_order_updates(spark: SparkSession, source_dir: str,
                         cutoff: str = "2024-10-01 00:00:00") -> DataFrame:
     """Current orders before ``cutoff`` merged with the later order rows."""
-    from learnmart.functions.columns import ts_literal
-    from learnmart.plans import merges, raw
     feed = _wh(spark, source_dir).raw("ods_orders")
     early = F.col("create_time") < ts_literal(cutoff)
     versions, _ = raw.latest_orders(feed.filter(early))
@@ -459,8 +433,6 @@ def merge_order_updates(spark: SparkSession, source_dir: str,
 def merge_student_versions(spark: SparkSession, source_dir: str,
                            cutoff: str = "2024-10-01 00:00:00") -> DataFrame:
     """Current students before ``cutoff`` merged with the later versions."""
-    from learnmart.functions.columns import ts_literal
-    from learnmart.plans import merges, raw
     feed = _wh(spark, source_dir).raw("ods_students")
     early = F.col("update_time") < ts_literal(cutoff)
     target, _ = raw.load_students(feed.filter(early))
@@ -472,39 +444,33 @@ def merge_student_versions(spark: SparkSession, source_dir: str,
 
 def resolve_hierarchy_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     """Root, depth and path of every region and category node."""
-    from learnmart.plans import hierarchy
     wh = _wh(spark, source_dir)
     return hierarchy.resolve_paths(hierarchy.hierarchy_nodes(wh.dim_region, wh.dim_course_category))
 
 
 def approx_daily_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per order date: orders and estimated distinct buyers."""
-    from learnmart.plans import approx
     return approx.daily_buyers(_wh(spark, source_dir).order_detail)
 
 
 def approx_course_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per course: records and estimated distinct learners."""
-    from learnmart.plans import approx
     return approx.course_reach(_wh(spark, source_dir).learning)
 
 
 def approx_top_courses_by_sales(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` courses with most orders."""
-    from learnmart.plans import approx
     return approx.top_courses_by_sales(_wh(spark, source_dir).orders, k)
 
 
 def approx_paid_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quartiles and 95th percentile of paid amounts per category."""
-    from learnmart.plans import approx
     wh = _wh(spark, source_dir)
     return approx.paid_amount_quantiles(wh.order_detail, wh.courses)
 
 
 def synth_students(spark: SparkSession, source_dir: str, seed: int = 7) -> DataFrame:
     """As many synthetic students as the student feed has rows, on its places."""
-    from learnmart.plans import synth
     wh = _wh(spark, source_dir)
     n = wh.raw("ods_students").count()
     return synth.synth_students(spark, n, wh.raw("region_places"), seed, wh.as_of)
@@ -512,7 +478,6 @@ def synth_students(spark: SparkSession, source_dir: str, seed: int = 7) -> DataF
 
 def synth_courses(spark: SparkSession, source_dir: str, seed: int = 11) -> DataFrame:
     """As many synthetic courses as the catalogue has rows, on its categories."""
-    from learnmart.plans import synth
     wh = _wh(spark, source_dir)
     n = wh.raw("ods_courses").count()
     return synth.synth_courses(spark, n, wh.raw("category_seed"), seed, wh.as_of)
@@ -521,7 +486,6 @@ def synth_courses(spark: SparkSession, source_dir: str, seed: int = 11) -> DataF
 def synth_orders(spark: SparkSession, source_dir: str, seed: int = 13) -> DataFrame:
     """As many synthetic orders as the order feed has rows, for the current
     students and listed courses, priced from the course."""
-    from learnmart.plans import synth
     wh = _wh(spark, source_dir)
     n = wh.raw("ods_orders").count()
     return synth.synth_orders(wh.students, wh.courses, n, seed, wh.as_of)
@@ -530,7 +494,6 @@ def synth_orders(spark: SparkSession, source_dir: str, seed: int = 13) -> DataFr
 def synth_learning(spark: SparkSession, source_dir: str, seed: int = 17) -> DataFrame:
     """As many synthetic lesson records as the learning feed has rows, drawn
     from the paid (student, course) pairs of the current orders."""
-    from learnmart.plans import synth
     wh = _wh(spark, source_dir)
     n = wh.raw("ods_learning_records").count()
     return synth.synth_learning(wh.orders, n, seed, wh.as_of)
