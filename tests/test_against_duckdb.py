@@ -71,6 +71,7 @@ CASES = [
     ("evaluate_monitors", jobs.evaluate_monitors, R.EVALUATE_MONITORS, False),
     ("course_funnel", jobs.course_funnel, R.COURSE_FUNNEL, False),
     ("cohort_retention", jobs.cohort_retention, R.COHORT_RETENTION, True),
+    ("rejects_by_reason", jobs.rejects_by_reason, R.REJECTS_BY_REASON, False),
 ]
 
 
