@@ -138,7 +138,8 @@ def near_fingerprints(prints: DataFrame, column: str, radius: int, group_rows: i
         for batch in batches:
             f, home = batch.column("f").to_numpy(), batch.column("home").to_numpy()
             for q, group in index.search(f.view(np.uint64), radius):
-                to = homes[group]
+                ahead = homes[group] >= home[q]  # two groups need to meet once only
+                q, to = q[ahead], homes[group][ahead]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(to), pa.array(f[q]), pa.array(home[q] == to)], ["to", "f", "member"])
 
