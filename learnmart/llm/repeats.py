@@ -55,7 +55,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", min
         for batch in slices(batches, "t"):
             data, at = flat(batch.column("t"))
             ends = chunk_ends(data, at)
-            starts, whole = np.concatenate(([0], ends[:-1])).astype(np.int64), data.tobytes()
+            starts, whole = np.concatenate(([0], ends))[:-1].astype(np.int64), data.tobytes()
             seals = np.fromiter(map(xxhash.xxh3_64_intdigest, map(whole.__getitem__, map(slice, starts, ends)), repeat(7)),
                                 np.uint64, len(ends))
             row = np.searchsorted(at, starts, "right") - 1
