@@ -7,6 +7,8 @@ with ample scale and round half away from zero once, at the end.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,13 +31,15 @@ def exact_ratio(num, den, scale: int = 2, num_scale: int = 0) -> Column:
 def exact_mean(value, scale: int = 2, in_scale: int = 2) -> Column:
     """Aggregate: mean of non-NULL values, rounded half away from zero.
 
-    Sums and counts stay exact; the division is done once in decimals with
-    at least 12 fractional digits, so the final rounding sees the true value.
+    Works in whole units of the last place kept: ``(2 |sum| + n) div 2 n`` is
+    the rounded mean exactly, for sums of up to 28-digit values.
     ``in_scale`` is the number of decimals the values carry (0 for integers).
     """
-    c = as_col(value)
-    total = F.sum(c.cast(f"decimal(18,{in_scale})"))
-    return F.round(F.try_divide(total, F.count(c).cast(_WIDE)), scale)
+    c = as_col(value).cast(f"decimal(28,{in_scale})")
+    total, n = F.sum(c), F.nullif(F.count(c), F.lit(0)).cast(_WIDE)
+    units = F.call_function("div", F.abs(total) * F.lit(2 * 10 ** scale) + n, n * F.lit(2))
+    return (F.signum(total.cast("double")).cast("int") * units.cast(_WIDE)
+            * F.lit(Decimal(1).scaleb(-scale))).cast(f"decimal(28,{scale})")
 
 
 def percent(num, den, scale: int = 2, on_zero=None) -> Column:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from learnmart.session import ensure_checkpoint_dir
+
 
 def assign_keys(df: DataFrame, order_by: Sequence[str], key: str = "id", start: int = 1,
                 partitions: int | None = None) -> DataFrame:
@@ -16,9 +18,12 @@ def assign_keys(df: DataFrame, order_by: Sequence[str], key: str = "id", start:
     and shifted by the row count of all earlier partitions. Only the
     per-partition counts (one row per partition) are ordered globally. Ties
     in ``order_by`` must be broken by the caller for a repeatable numbering.
+    The ranges are sampled anew each time they are computed, so the dealt rows
+    are checkpointed: counting and numbering must see the same ranges.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order_by).withColumn("__pid", F.spark_partition_id())
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(n, *order_by).withColumn("__pid", F.spark_partition_id()).checkpoint()
     counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         "__pid",
@@ -26,19 +31,7 @@ def assign_keys(df: DataFrame, order_by: Sequence[str], key: str = "id", start:
         .alias("__off"))
     local = F.row_number().over(Window.partitionBy("__pid").orderBy(*order_by))
     return (ranged.withColumn("__rn", local)
-            .join(F.broadcast(offsets), "__pid")
+            .join(offsets, "__pid")
             .withColumn(key, (F.coalesce(F.col("__off"), F.lit(0)) + F.col("__rn") + (start - 1))
                         .cast("bigint"))
             .drop("__pid", "__rn", "__off"))
-
-
-def seeded_sample(df: DataFrame, n: int, seed: int, by: Sequence[str] | None = None) -> DataFrame:
-    """``n`` rows chosen by a seeded hash of ``by`` (default: all columns).
-
-    The same seed picks the same rows on any cluster and partitioning;
-    Spark plans it as a top-k (each task keeps its best ``n``), so no task
-    holds more than ``n`` rows of the choice.
-    """
-    cols = list(by or df.columns)
-    return (df.withColumn("__h", F.xxhash64(*cols, F.lit(seed)))
-            .orderBy("__h", *cols).limit(n).drop("__h"))

@@ -10,6 +10,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from learnmart.operators.diff import (CHECK_COLUMNS, check_row, count_reconciliation, diff_stats,
                                       table_diff)
@@ -97,7 +98,7 @@ def run_suite(spark: SparkSession, checks, run_ts=None) -> DataFrame:
             err = spark.range(1).select(*check_row(
                 name, F.lit(0), F.lit(0), F.lit(0), F.lit(False),
                 F.create_map().cast("map<string,bigint>"),
-                F.lit(f"error: {type(exc).__name__}: {str(exc)[:200]}"), run_ts))
+                F.lit(f"error: {type(exc).__name__}: {exc}"), run_ts))
             return err.collect()
 
     # The checks are independent jobs; submitting them together lets them
@@ -219,20 +220,23 @@ HISTORY_COLUMNS = ("run_id", "run_date", "check_name", "success", "diff_count",
 
 
 def append_history(results: DataFrame, history_path: str, run_id: str, run_date) -> None:
-    """Store one run's check rows in a history partitioned by run date and run id.
+    """Store one run's check rows in a history partitioned by run id.
 
     Only the partition of this run is replaced (dynamic partition overwrite),
-    so re-running a ``run_id`` replaces its rows and earlier runs stay as
-    they are.
+    so re-running a ``run_id``, on whatever date, replaces its rows and other
+    runs stay as they are.
     """
     from learnmart.functions.columns import date_literal
     batch = results.select(F.lit(run_id).alias("run_id"),
                            date_literal(run_date).alias("run_date"),
                            *HISTORY_COLUMNS[2:])
     (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date", "run_id").parquet(history_path))
+     .partitionBy("run_id").parquet(history_path))
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
-    return spark.read.parquet(history_path).select(*HISTORY_COLUMNS)
+    stored = spark.read.parquet(history_path).schema
+    # A run id such as 007 is text, whatever its folder's name looks like.
+    typed = StructType([StructField(f.name, StringType() if f.name == "run_id" else f.dataType) for f in stored])
+    return spark.read.schema(typed).parquet(history_path).select(*HISTORY_COLUMNS)
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnmart.functions.runtime import as_of_col
-from learnmart.operators.keys import assign_keys, seeded_sample
+from learnmart.operators.keys import assign_keys
 from learnmart.operators.scalar import with_scalars
 
 # Invented name syllables for synthetic people; not real names.
@@ -168,7 +168,7 @@ def synth_orders(students: DataFrame, courses: DataFrame, n: int, seed: int = 13
     return j.select(
         "order_id",
         F.concat(F.lit("EDU"), F.date_format(as_of_col(as_of), "yyyyMMdd"),
-                 F.lpad(oid.cast("string"), 8, "0")).alias("order_no"),
+                 F.format_string("%08d", oid)).alias("order_no"),
         "student_id", "course_id", amount.alias("order_amount"), discount.alias("discount_amount"),
         (amount - discount).cast("decimal(10,2)").alias("paid_amount"), "payment_method",
         "order_status", "order_time", pay.alias("pay_time"), cancel.alias("cancel_time"),
@@ -176,19 +176,14 @@ def synth_orders(students: DataFrame, courses: DataFrame, n: int, seed: int = 13
 
 
 def synth_learning(orders: DataFrame, n: int, seed: int = 17, as_of=None,
-                   completion_rate: float = 0.1, partitions: int | None = None,
-                   max_pairs: int | None = None) -> DataFrame:
+                   completion_rate: float = 0.1, partitions: int | None = None) -> DataFrame:
     """``n`` lesson records sampled with replacement from paid (student, course) pairs.
 
     Empty when there is no paid pair. ``completion_rate`` is the share of
-    records that complete their lesson (progress 100). ``max_pairs``
-    optionally draws from a seeded sample of that many pairs instead of
-    all of them, to concentrate activity on fewer learners.
+    records that complete their lesson (progress 100).
     """
     spark = orders.sparkSession
     paid = orders.filter(F.col("order_status") == 1).select("student_id", "course_id").distinct()
-    if max_pairs is not None:
-        paid = seeded_sample(paid, max_pairs, seed)
     pairs = assign_keys(paid, ["student_id", "course_id"], "pair_no", 0)
     n_pairs = pairs.agg(F.count(F.lit(1)).alias("__np"))
     ids = spark.range(1, n + 1, numPartitions=partitions).withColumnRenamed("id", "record_id")

@@ -131,10 +131,8 @@ def test_assign_keys_dense_and_ordered(spark):
     assert sorted((r.k, r.v) for r in got) == [(i + 1, i) for i in range(1000)]
 
 
-def test_seeded_sample_is_repeatable(spark):
-    from learnmart.operators.keys import seeded_sample
-    df = spark.range(0, 5000).select(F.col("id"), (F.col("id") % 7).alias("g"))
-    a = [r.id for r in seeded_sample(df, 50, 3).collect()]
-    b = [r.id for r in seeded_sample(df.repartition(9), 50, 3).collect()]
-    c = [r.id for r in seeded_sample(df, 50, 4).collect()]
-    assert a == b and len(set(a)) == 50 and a != c
+def test_assign_keys_stay_dense_over_many_ranges(spark):
+    df = spark.range(400_000).select((F.col("id") * 7919 % 400_009).alias("v"), F.lit("x").alias("extra"))
+    row = assign_keys(df, ["v"], "k", 1, partitions=16).agg(
+        F.count_distinct("k"), F.min("k"), F.max("k")).first()
+    assert tuple(row) == (400_000, 1, 400_000)

@@ -110,3 +110,11 @@ def test_compare_totals(spark):
     assert got == {"x": (0, True), "y": (-5, False), "z": (1, False)}
     total = compare_totals(a, b, ["v"]).first()
     assert (total.v_a, total.v_b, total.success) == (8, 4, False)
+
+
+def test_mean_of_large_amounts_rounds_half_away_from_zero(spark):
+    from learnmart.functions.numeric import exact_mean
+    rows = spark.sql("""select k, cast(v as decimal(28,2)) v from values
+        (1, '20000000000000000.01'), (1, '20000000000000000.02'), (2, '-0.01'), (2, '0.00'), (3, null) t(k, v)""")
+    got = {r.k: r.m for r in rows.groupBy("k").agg(exact_mean("v").alias("m")).collect()}
+    assert [str(got[k]) for k in (1, 2, 3)] == ["20000000000000000.02", "-0.01", "None"]
