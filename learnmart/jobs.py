@@ -1,9 +1,9 @@
 """Entry points: one function per job, each taking ``(spark, source_dir)``.
 
 ``source_dir`` is the folder holding the raw feeds as ``<table>.parquet``.
-Every function returns a DataFrame over the whole input; builders and
-reports are lazy, while refresh, gate and history jobs write their tables
-first and return their summaries.
+Every function returns a DataFrame over the whole input. Load, build and merge
+jobs store their table first and return it as stored; refresh, gate and history
+jobs write theirs and return summaries; reports and checks are lazy.
 """
 
 from __future__ import annotations
@@ -22,32 +22,45 @@ from learnmart.plans.refresh import (DETAIL_TABLES, DIM_TABLES, MART_TABLES, RAW
 from learnmart.plans.summary import CORRECTED
 from learnmart.plans.warehouse import Warehouse
 from learnmart.session import warehouse_root
+from learnmart.sources.store import TableStore
 
 
 def _wh(spark, source_dir, as_of=None, run_ts=None) -> Warehouse:
     return Warehouse(spark, source_dir, as_of or DEFAULT_AS_OF, run_ts)
 
 
+def table_store(spark: SparkSession) -> TableStore:
+    """Where the load, build and merge jobs keep the newest version of their tables."""
+    return TableStore(spark, f"{warehouse_root(spark)}/current")
+
+
+def _load(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Store the current table of a raw feed and the rows it rejects; returns the former."""
+    wh, store = _wh(spark, source_dir), table_store(spark)
+    store.replace(wh.rejects(name), f"quarantine_{name}")
+    return store.replace(wh.current(name), name)
+
+
 # Raw layer -----------------------------------------------------------------
 
 def load_raw_students(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current students: latest valid version per student."""
-    return _wh(spark, source_dir).students
+    return _load(spark, source_dir, "ods_students")
 
 
 def load_raw_courses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current course catalogue: one valid row per course."""
-    return _wh(spark, source_dir).courses
+    return _load(spark, source_dir, "ods_courses")
 
 
 def load_raw_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current orders: latest valid version, unique order number."""
-    return _wh(spark, source_dir).orders
+    return _load(spark, source_dir, "ods_orders")
 
 
 def load_raw_learning_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current learning records: one row per record."""
-    return _wh(spark, source_dir).learning
+    return _load(spark, source_dir, "ods_learning_records")
 
 
 def rejects_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,39 +75,39 @@ def rejects_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_dim_date(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Calendar from one year before ``as_of`` to ``as_of`` with weeks, weekdays and holidays."""
-    return _wh(spark, source_dir, as_of).dim_date
+    return table_store(spark).replace(_wh(spark, source_dir, as_of).dim_date, "dim_date")
 
 
 def build_dim_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Province and city dimension with ids and parent links, from the place seed."""
-    return _wh(spark, source_dir).dim_region
+    return table_store(spark).replace(_wh(spark, source_dir).dim_region, "dim_region")
 
 
 def build_dim_course_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Two-level course category dimension with ids from seed positions."""
-    return _wh(spark, source_dir).dim_course_category
+    return table_store(spark).replace(_wh(spark, source_dir).dim_course_category, "dim_course_category")
 
 
 # Detail layer --------------------------------------------------------------
 
 def build_student_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current students with masked contacts, decoded labels and age groups."""
-    return _wh(spark, source_dir).student_detail
+    return table_store(spark).replace(_wh(spark, source_dir).student_detail, "dwd_student_detail")
 
 
 def build_student_detail_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
     """Student detail with ``region_id`` resolved from the region dimension."""
-    return _wh(spark, source_dir).student_detail_corrected
+    return table_store(spark).replace(_wh(spark, source_dir).student_detail_corrected, "dwd_student_detail_corrected")
 
 
 def build_order_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current orders with discount rate, labels, dates and the paid flag."""
-    return _wh(spark, source_dir).order_detail
+    return table_store(spark).replace(_wh(spark, source_dir).order_detail, "dwd_order_detail")
 
 
 def build_learning_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current learning records with hours, progress level and date."""
-    return _wh(spark, source_dir).learning_detail
+    return table_store(spark).replace(_wh(spark, source_dir).learning_detail, "dwd_learning_detail")
 
 
 def mask_contacts_strict(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -108,74 +121,74 @@ def mask_contacts_strict(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_student_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lifetime orders and learning per student, legacy figures (fan-out)."""
-    return _wh(spark, source_dir).student_summary()
+    return table_store(spark).replace(_wh(spark, source_dir).student_summary(), "dws_student_summary")
 
 
 def build_student_summary_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lifetime orders and learning per student, true totals."""
-    return _wh(spark, source_dir).student_summary(CORRECTED)
+    return table_store(spark).replace(_wh(spark, source_dir).student_summary(CORRECTED), "dws_student_summary_corrected")
 
 
 def build_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dated orders by day, place, category and payment method."""
-    return _wh(spark, source_dir).order_summary
+    return table_store(spark).replace(_wh(spark, source_dir).order_summary, "dws_order_summary")
 
 
 def build_course_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales and learning per listed course, legacy figures (fan-out)."""
-    return _wh(spark, source_dir).course_summary()
+    return table_store(spark).replace(_wh(spark, source_dir).course_summary(), "dws_course_summary")
 
 
 def build_course_summary_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales and learning per listed course, true totals."""
-    return _wh(spark, source_dir).course_summary(CORRECTED)
+    return table_store(spark).replace(_wh(spark, source_dir).course_summary(CORRECTED), "dws_course_summary_corrected")
 
 
 def build_learning_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dated learning per day, student and course."""
-    return _wh(spark, source_dir).learning_summary
+    return table_store(spark).replace(_wh(spark, source_dir).learning_summary, "dws_learning_summary")
 
 
 def build_region_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Students, orders and learning per day and city, legacy single-date filing."""
-    return _wh(spark, source_dir).region_summary()
+    return table_store(spark).replace(_wh(spark, source_dir).region_summary(), "dws_region_summary")
 
 
 def build_region_summary_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
     """Students, orders and learning per day and city, each fact on its own date."""
-    return _wh(spark, source_dir).region_summary(CORRECTED)
+    return table_store(spark).replace(_wh(spark, source_dir).region_summary(CORRECTED), "dws_region_summary_corrected")
 
 
 # Mart layer ----------------------------------------------------------------
 
 def build_order_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily order mart: counts, GMV, averages and cancel rate."""
-    return _wh(spark, source_dir).order_daily
+    return table_store(spark).replace(_wh(spark, source_dir).order_daily, "ads_order_daily")
 
 
 def build_student_profile(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Student profile mart, legacy figures (tenure from the first order)."""
-    return _wh(spark, source_dir, as_of).student_profile()
+    return table_store(spark).replace(_wh(spark, source_dir, as_of).student_profile(), "ads_student_profile")
 
 
 def build_student_profile_corrected(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Student profile mart, true totals, tenure from registration."""
-    return _wh(spark, source_dir, as_of).student_profile(CORRECTED)
+    return table_store(spark).replace(_wh(spark, source_dir, as_of).student_profile(CORRECTED), "ads_student_profile_corrected")
 
 
 def build_course_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Course analysis mart, legacy figures (completion may exceed 100)."""
-    return _wh(spark, source_dir).course_analysis()
+    return table_store(spark).replace(_wh(spark, source_dir).course_analysis(), "ads_course_analysis")
 
 
 def build_course_analysis_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
     """Course analysis mart, completion over ordering students."""
-    return _wh(spark, source_dir).course_analysis(CORRECTED)
+    return table_store(spark).replace(_wh(spark, source_dir).course_analysis(CORRECTED), "ads_course_analysis_corrected")
 
 
 def build_learning_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily learning mart per student and course."""
-    return _wh(spark, source_dir).learning_daily
+    return table_store(spark).replace(_wh(spark, source_dir).learning_daily, "ads_learning_daily")
 
 
 # Reports -------------------------------------------------------------------
@@ -423,21 +436,25 @@ def contract_gate(spark: SparkSession, source_dir: str, max_bad_pct=5, enforce:
 def merge_order_updates(spark: SparkSession, source_dir: str,
                         cutoff: str = "2024-10-01 00:00:00") -> DataFrame:
     """Current orders before ``cutoff`` merged with the later order rows."""
-    feed = _wh(spark, source_dir).raw("ods_orders")
+    feed, store = _wh(spark, source_dir).raw("ods_orders"), table_store(spark)
     early = F.col("create_time") < ts_literal(cutoff)
-    versions, _ = raw.latest_orders(feed.filter(early))
-    _, current, _ = merges.merge_orders(versions, feed.filter(~early))
-    return current
+    versions, rejects = raw.latest_orders(feed.filter(early))
+    versions = store.replace(versions, "order_versions")
+    merged, _, late_rejects = merges.merge_orders(versions, feed.filter(~early))
+    current, _ = raw.unique_order_numbers(store.replace(merged, "order_versions"))
+    store.replace(rejects.unionByName(late_rejects), "quarantine_ods_orders")
+    return store.replace(current, "ods_orders")
 
 
 def merge_student_versions(spark: SparkSession, source_dir: str,
                            cutoff: str = "2024-10-01 00:00:00") -> DataFrame:
     """Current students before ``cutoff`` merged with the later versions."""
-    feed = _wh(spark, source_dir).raw("ods_students")
+    feed, store = _wh(spark, source_dir).raw("ods_students"), table_store(spark)
     early = F.col("update_time") < ts_literal(cutoff)
-    target, _ = raw.load_students(feed.filter(early))
-    merged, _ = merges.merge_students(target, feed.filter(~early))
-    return merged
+    target, rejects = raw.load_students(feed.filter(early))
+    merged, late_rejects = merges.merge_students(store.replace(target, "ods_students"), feed.filter(~early))
+    store.replace(rejects.unionByName(late_rejects), "quarantine_ods_students")
+    return store.replace(merged, "ods_students")
 
 
 # Hierarchies, approximations, synthetic tables -------------------------------

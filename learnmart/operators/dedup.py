@@ -8,27 +8,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_version(df: DataFrame, keys: Sequence[str], order_col: str = "update_time") -> DataFrame:
-    """One row per key: the row with the greatest ``order_col``.
+def latest_version(df: DataFrame, keys: Sequence[str],
+                   order_by: Sequence[str] = ("update_time",)) -> DataFrame:
+    """One row per key: the row with the greatest ``order_by`` values.
 
-    Implemented as ``max`` of a struct that leads with ``order_col`` and then
+    Implemented as ``max`` of a struct that leads with ``order_by`` and then
     carries every other column. That is an ordinary aggregate, so Spark
     combines it map-side before the shuffle: a key re-delivered millions of
     times (or one holding a third of the feed) is reduced inside each map
     task instead of being shipped whole to a single reducer, as a
     ``row_number`` window would. Identical repeats collapse, and a tie on
-    ``order_col`` between different rows is broken by the remaining columns,
-    so the choice is the same on every run. NULL ``order_col`` sorts lowest.
+    ``order_by`` between different rows is broken by the remaining columns in
+    table order, so the choice is the same on every run. NULLs sort lowest.
     """
-    cols = [c for c in df.columns if c not in keys]
-    rest = [c for c in cols if c != order_col]
-    packed = F.struct(*[F.col(order_col).alias("__order")],
-                      *[F.col(c) for c in rest]).alias("__v")
-    return (df.groupBy(*keys).agg(F.max(packed).alias("__v"))
-            .select(*[F.col(k) for k in keys],
-                    *[F.col("__v.__order").alias(order_col) if c == order_col
-                      else F.col(f"__v.{c}").alias(c) for c in cols])
-            .select(*df.columns))
+    values = [*order_by, *(c for c in df.columns if c not in keys and c not in order_by)]
+    return (df.groupBy(*keys).agg(F.max(F.struct(*values)).alias("__v"))
+            .select(*keys, "__v.*").select(*df.columns))
 
 
 def rule_violations(not_null: Sequence[str], text_limits: Mapping[str, int]) -> Column:

@@ -3,34 +3,21 @@
 A merge is the union of the current table and the checked batch followed by
 the same latest-version aggregate the loaders use, so merging in any number
 of batches, in any order, gives the table a single full load would give.
-The current table's row wins a tie on the version time, so a replayed batch
-changes nothing.
+A replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from learnmart.operators.dedup import split_by_rules
-from learnmart.plans.raw import unique_order_numbers
-from learnmart.sources.schemas import NOT_NULL, RAW_KEYS, TEXT_LIMITS
+from learnmart.plans.raw import newest, unique_order_numbers
+from learnmart.sources.schemas import NOT_NULL, TEXT_LIMITS
 
 
-def _merge(target: DataFrame, updates: DataFrame, name: str,
-           order_col: str = "update_time") -> tuple[DataFrame, DataFrame]:
+def _merge(target: DataFrame, updates: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     ok, rejects = split_by_rules(updates, NOT_NULL[name], TEXT_LIMITS[name])
-    keys = RAW_KEYS[name]
-    cols = target.columns
-    both = (target.select(*cols, F.lit(1).alias("__rank"))
-            .unionByName(ok.select(*cols, F.lit(0).alias("__rank"))))
-    rest = [c for c in cols if c not in keys and c != order_col]
-    packed = F.struct(F.col(order_col).alias("__o"), F.col("__rank"), *[F.col(c) for c in rest])
-    merged = (both.groupBy(*keys).agg(F.max(packed).alias("__v"))
-              .select(*keys, *[F.col("__v.__o").alias(c) if c == order_col else F.col(f"__v.{c}")
-                               for c in cols if c not in keys])
-              .select(*cols))
-    return merged, rejects
+    return newest(target.unionByName(ok.select(*target.columns)), name), rejects
 
 
 def merge_orders(versions: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -15,6 +15,16 @@ from learnmart.operators.dedup import latest_version, split_by_rules
 from learnmart.sources.schemas import NOT_NULL, RAW_KEYS, TEXT_LIMITS
 
 
+# What makes one version of a row newer than another. A pending and a settled
+# order may share their update time; the higher status is the later one.
+VERSION_ORDER = {"ods_orders": ("update_time", "order_status")}
+
+
+def newest(rows: DataFrame, name: str) -> DataFrame:
+    """The latest version of each key of the feed ``name``."""
+    return latest_version(rows, RAW_KEYS[name], VERSION_ORDER.get(name, ("update_time",)))
+
+
 def _load(raw: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     ok, bad = split_by_rules(raw, NOT_NULL[name], TEXT_LIMITS[name])
     # Restating the NOT NULL keys as plain filters lets them reach the Parquet
@@ -22,7 +32,7 @@ def _load(raw: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     # Spark can reuse its shuffle instead of deduplicating twice.
     for c in NOT_NULL[name]:
         ok = ok.filter(F.col(c).isNotNull())
-    return latest_version(ok, RAW_KEYS[name]), bad
+    return newest(ok, name), bad
 
 
 def load_students(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -43,6 +43,7 @@ class Refresh:
         self.spark = spark
         self.source_dir = source_dir
         self.store = TableStore(spark, root)
+        self.kept = TableStore(spark, f"{root}/current")  # tables that runs change rather than rebuild
         self.run_id = run_id
         self.as_of = as_of or DEFAULT_AS_OF
         self.run_ts = run_timestamp(run_ts)
@@ -74,7 +75,8 @@ class Refresh:
                 read_table(self.spark, self.source_dir, "region_places")),
             "dim_course_category": lambda: dimensions.dim_course_category(
                 read_table(self.spark, self.source_dir, "category_seed"), ts),
-            "dim_payment_method": lambda: dimensions.dim_payment_method(self.spark),
+            "dim_payment_method": lambda: self.kept.replace(dimensions.dim_payment_method(
+                self.spark, self.kept.current("dim_payment_method")), "dim_payment_method"),
             "dwd_student_detail": lambda: detail.student_detail(t("ods_students")),
             "dwd_order_detail": lambda: detail.order_detail(t("ods_orders")),
             "dwd_learning_detail": lambda: detail.learning_detail(t("ods_learning_records")),

@@ -68,9 +68,15 @@ class Warehouse:
     def learning(self) -> DataFrame:
         return self._learning[0]
 
-    def rejects(self, name: str) -> DataFrame:
+    def _feed(self, name: str) -> tuple[DataFrame, DataFrame]:
         return {"ods_students": self._students, "ods_courses": self._courses,
-                "ods_orders": self._orders, "ods_learning_records": self._learning}[name][1]
+                "ods_orders": self._orders, "ods_learning_records": self._learning}[name]
+
+    def current(self, name: str) -> DataFrame:
+        return self._feed(name)[0]
+
+    def rejects(self, name: str) -> DataFrame:
+        return self._feed(name)[1]
 
     # Dimensions.
     @cached_property

@@ -9,7 +9,10 @@ so this marker is the commit point.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
@@ -48,31 +51,34 @@ class TableStore:
         (self.spark.createDataFrame([(name, run_id)], "table_name string, run_id string")
          .write.mode("overwrite").parquet(f"{self.root}/_commits/{name}/run={run_id}"))
 
-    def recorded_runs(self, name: str) -> list[str]:
-        """Run ids recorded for ``name``, oldest first (one small row per version)."""
+    def latest(self, name: str, before: str | None = None) -> str | None:
+        """The newest recorded and complete run id of ``name``, optionally older than ``before``."""
         try:
-            rows = (self.spark.read.parquet(f"{self.root}/_commits/{name}")
-                    .select("run_id").distinct().collect())
+            runs = self.spark.read.parquet(f"{self.root}/_commits/{name}").select("run_id")
         except AnalysisException:
-            return []
-        return sorted(r["run_id"] for r in rows)
-
-    def latest(self, name: str, before: str | None = None) -> str | None:
-        """The newest complete run id of ``name``, optionally older than ``before``."""
-        for run in reversed(self.recorded_runs(name)):
-            if (before is None or run < before) and self.is_complete(name, run):
-                return run
-        return None
+            return None
+        while True:
+            older = runs if before is None else runs.filter(F.col("run_id") < before)
+            before = older.agg(F.max("run_id")).first()[0]
+            if before is None or self.is_complete(name, before):
+                return before
+
+    def replace(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as the newest version of ``name``; returns the stored table.
+
+        Readers of an earlier version are not disturbed, so ``df`` may itself read ``name``.
+        """
+        run_id = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+        self.write(df, name, run_id)
+        self.record(name, run_id)
+        return self.read(name, run_id)
+
+    def current(self, name: str) -> DataFrame | None:
+        """The newest version of ``name``, if there is one."""
+        run_id = self.latest(name)
+        return None if run_id is None else self.read(name, run_id)
 
     def read(self, name: str, run_id: str) -> DataFrame:
         if not self.is_complete(name, run_id):
             raise FileNotFoundError(f"table {name} has no complete version for run {run_id}")
         return self.spark.read.parquet(self.path(name, run_id))
-
-
-def append_table(df: DataFrame, path: str, partition_by=()) -> None:
-    """Append rows to a Parquet table (new files only; existing files untouched)."""
-    w = df.write.mode("append")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)

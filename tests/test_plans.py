@@ -8,18 +8,23 @@ import io
 import pytest
 
 from learnmart import jobs
-from learnmart.plans import reports
+from learnmart.plans import merges, raw, reports
 from learnmart.plans.refresh import Refresh
+from learnmart.plans.summary import CORRECTED, LEGACY
+from learnmart.plans.warehouse import Warehouse
+from learnmart.sources.tables import read_table
 from tests.conftest import data_dir
 
 LAZY_JOBS = [
-    "load_raw_students", "load_raw_orders", "build_student_detail", "build_order_detail",
-    "build_learning_detail", "build_student_summary", "build_order_summary", "build_course_summary",
-    "build_learning_summary", "build_region_summary", "build_region_summary_corrected",
-    "build_order_daily", "build_student_profile", "build_course_analysis", "gmv_trend",
+    "gmv_trend",
     "payment_mix", "order_funnel", "course_quality_score", "table_diff_orders_replica",
     "validate_by_version", "approx_daily_buyers", "approx_paid_amount_quantiles",
-    "merge_order_updates", "mask_contacts_strict", "reconcile_amounts",
+    "mask_contacts_strict", "reconcile_amounts",
+]
+TABLES = [
+    "students", "orders", "student_detail", "order_detail", "learning_detail", "student_summary",
+    "order_summary", "course_summary", "learning_summary", "region_summary", "order_daily",
+    "student_profile", "course_analysis",
 ]
 PYTHON_OPERATORS = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "MapInPandas",
                     "FlatMapGroupsInPandas", "PythonMapInArrow")
@@ -38,8 +43,22 @@ def test_no_python_in_plans(spark, name):
     assert not any(op in plan for op in PYTHON_OPERATORS)
 
 
+@pytest.mark.parametrize("name", TABLES)
+@pytest.mark.parametrize("mode", [LEGACY, CORRECTED])
+def test_no_python_in_table_plans(spark, name, mode):
+    table = getattr(Warehouse(spark, data_dir("sf0.001")), name)
+    plan = plan_text(table(mode) if callable(table) else table)
+    assert not any(op in plan for op in PYTHON_OPERATORS)
+
+
+def test_merges_need_no_python(spark):
+    feed = read_table(spark, data_dir("sf0.001"), "ods_orders")
+    plan = plan_text(merges.merge_orders(raw.latest_orders(feed)[0], feed)[1])
+    assert not any(op in plan for op in PYTHON_OPERATORS)
+
+
 def test_raw_scans_push_key_filters(spark):
-    plan = plan_text(jobs.load_raw_orders(spark, data_dir("sf0.001")))
+    plan = plan_text(Warehouse(spark, data_dir("sf0.001")).orders)
     assert "PushedFilters: [IsNotNull(order_id), IsNotNull(order_no)" in plan
 
 
