@@ -31,12 +31,19 @@ def exact_ratio(num, den, scale: int = 2, num_scale: int = 0) -> Column:
 def exact_mean(value, scale: int = 2, in_scale: int = 2) -> Column:
     """Aggregate: mean of non-NULL values, rounded half away from zero.
 
-    Works in whole units of the last place kept: ``(2 |sum| + n) div 2 n`` is
-    the rounded mean exactly, for sums of up to 28-digit values.
     ``in_scale`` is the number of decimals the values carry (0 for integers).
     """
     c = as_col(value).cast(f"decimal(28,{in_scale})")
-    total, n = F.sum(c), F.nullif(F.count(c), F.lit(0)).cast(_WIDE)
+    return mean_of(F.sum(c), F.count(c), scale, in_scale)
+
+
+def mean_of(total: Column, count: Column, scale: int = 2, in_scale: int = 2) -> Column:
+    """The mean of ``count`` values that sum to ``total``; NULL for no values.
+
+    Works in whole units of the last place kept: ``(2 |total| + n) div 2 n`` is
+    the rounded mean exactly, for sums of up to 28-digit values.
+    """
+    total, n = total.cast(f"decimal(38,{in_scale})"), F.nullif(count, F.lit(0)).cast(_WIDE)
     units = F.call_function("div", F.abs(total) * F.lit(2 * 10 ** scale) + n, n * F.lit(2))
     return (F.signum(total.cast("double")).cast("int") * units.cast(_WIDE)
             * F.lit(Decimal(1).scaleb(-scale))).cast(f"decimal(28,{scale})")

@@ -345,9 +345,14 @@ def key_parity_orders_replica(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The four cross-layer checks, each evaluated on its own."""
+    """The four cross-layer checks, each evaluated on its own.
+
+    How many passed, and whether all did, is stored as ``quality_verdict``.
+    """
     wh = _wh(spark, source_dir)
-    return quality.run_suite(spark, quality.suite_checks(wh), wh.run_ts)
+    results = quality.run_suite(spark, quality.suite_checks(wh), wh.run_ts)
+    table_store(spark).replace(quality.suite_verdict(results), "quality_verdict")
+    return results
 
 
 def reconcile_detail_to_summary(spark: SparkSession, source_dir: str, tol=5) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnmart.functions.numeric import exact_mean
+from learnmart.functions.numeric import exact_mean, mean_of
 from learnmart.functions.runtime import run_ts_col
 
 LEGACY, CORRECTED = "legacy", "corrected"
@@ -55,12 +55,18 @@ def student_summary(students: DataFrame, orders: DataFrame, learning: DataFrame,
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
-    lr = learning.groupBy("student_id").agg(
-        F.count(F.lit(1)).alias("__m"),
-        F.sum("learning_duration").alias("__minutes"),
-        F.sum("learning_duration_hour").alias("__hours"),
+    # Two distinct counts copy every row they read, so they read one row per course and day.
+    lr = learning.groupBy("student_id", "course_id", "learning_date").agg(
+        F.count(F.lit(1)).alias("m"),
+        F.sum("learning_duration").alias("minutes"),
+        F.sum("learning_duration_hour").alias("hours"),
+        F.count_if(F.col("is_completed") == 1).alias("done"),
+    ).groupBy("student_id").agg(
+        F.sum("m").alias("__m"),
+        F.sum("minutes").alias("__minutes"),
+        F.sum("hours").alias("__hours"),
         F.count_distinct("learning_date").alias("__days"),
-        F.count_distinct(F.when(F.col("is_completed") == 1, F.col("course_id"))).alias("__done"),
+        F.count_distinct(F.when(F.col("done") > 0, F.col("course_id"))).alias("__done"),
         F.max("learning_date").alias("last_learning_date"),
     )
     j = (students.select("student_id", "student_name", "province", "city", "age_group",
@@ -93,23 +99,33 @@ def order_summary(orders: DataFrame, students: DataFrame, courses: DataFrame) ->
     Place comes from the ordering student's detail row and category from the
     current course; an unknown student or course gives a NULL group, which
     is kept (and reported by the key checks) rather than failing the load.
-    The course side is small and is broadcast by the planner when its
-    measured size allows; students are joined by shuffle.
+    Orders are summed per day, student, course and method before the joins,
+    so a student or course with many orders brings few rows to them.
     """
-    o = orders.filter(F.col("order_date").isNotNull())
+    o = (orders.filter(F.col("order_date").isNotNull())
+         .groupBy("order_date", "student_id", "course_id", "payment_method_desc").agg(
+             F.count(F.lit(1)).alias("orders"),
+             F.sum("is_paid").alias("paid"),
+             F.count_if(F.col("order_status") == 2).alias("cancelled"),
+             F.sum("order_amount").alias("amount"),
+             F.count("order_amount").alias("amounts"),
+             F.sum(_paid_amount()).alias("paid_amount"),
+             F.count(_paid_amount()).alias("paid_amounts"),
+             F.sum("discount_amount").alias("discount")))
     j = (o.join(students.select("student_id", "province", "city"), "student_id", "left")
          .join(courses.select("course_id", "category_name"), "course_id", "left"))
     keys = [F.col("order_date").alias("dt"), "province", "city", "category_name",
             "payment_method_desc"]
     return j.groupBy(*keys).agg(
-        F.count(F.lit(1)).cast("bigint").alias("order_count"),
-        F.sum("is_paid").cast("bigint").alias("paid_order_count"),
-        F.count_if(F.col("order_status") == 2).cast("bigint").alias("cancel_order_count"),
-        F.sum("order_amount").cast("decimal(28,2)").alias("total_gmv"),
-        F.coalesce(F.sum(_paid_amount()), F.lit(0)).cast("decimal(28,2)").alias("paid_gmv"),
-        F.sum("discount_amount").cast("decimal(28,2)").alias("total_discount"),
-        exact_mean("order_amount").cast("decimal(10,2)").alias("avg_order_amount"),
-        exact_mean(_paid_amount()).cast("decimal(10,2)").alias("avg_paid_amount"),
+        F.sum("orders").cast("bigint").alias("order_count"),
+        F.sum("paid").cast("bigint").alias("paid_order_count"),
+        F.sum("cancelled").cast("bigint").alias("cancel_order_count"),
+        F.sum("amount").cast("decimal(28,2)").alias("total_gmv"),
+        F.coalesce(F.sum("paid_amount"), F.lit(0)).cast("decimal(28,2)").alias("paid_gmv"),
+        F.sum("discount").cast("decimal(28,2)").alias("total_discount"),
+        mean_of(F.sum("amount"), F.sum("amounts")).cast("decimal(10,2)").alias("avg_order_amount"),
+        mean_of(F.sum("paid_amount"), F.sum("paid_amounts")).cast("decimal(10,2)")
+        .alias("avg_paid_amount"),
         F.count_distinct("student_id").cast("bigint").alias("unique_student_count"),
     )
 
@@ -276,15 +292,15 @@ def _region_summary_corrected(students, orders, learning) -> DataFrame:
                    F.col("learning_duration").alias("minutes")))
     facts = (regs.unionByName(ords, allowMissingColumns=True)
              .unionByName(lrn, allowMissingColumns=True))
-    located = facts.join(s.select("student_id", "province", "city"), "student_id")
-    # Per student and day first, so that the distinct-student counts below are
-    # plain sums and no Expand is needed.
-    per_student = located.groupBy("dt", "province", "city", "student_id").agg(
+    # Per student and day first, so that the join gets few rows of a busy student
+    # and the distinct-student counts below are plain sums.
+    per_student = facts.groupBy("dt", "student_id").agg(
         F.sum("reg").alias("reg"), F.max("ordered").alias("ordered"),
         F.max("learned").alias("learned"), F.sum("ordered").alias("orders"),
         F.sum("paid").alias("paid"), F.sum("amount").alias("amount"),
         F.sum("paid_amount").alias("paid_amount"), F.sum("minutes").alias("minutes"))
-    daily = per_student.groupBy("dt", "province", "city").agg(
+    located = per_student.join(s.select("student_id", "province", "city"), "student_id")
+    daily = located.groupBy("dt", "province", "city").agg(
         F.sum("reg").cast("bigint").alias("new_student_count"),
         F.count_if((F.col("ordered") == 1) | (F.col("learned") == 1)).cast("bigint")
         .alias("active_student_count"),

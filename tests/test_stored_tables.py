@@ -46,3 +46,10 @@ def test_payment_methods_are_merged_into_the_stored_ones(spark, scratch):
     got = {r[0]: tuple(r)[1:] for r in run.t("dim_payment_method").collect()}
     assert set(got) == {1, 2, 3, 9} and got[9] == ("cash", "CASH", 1)
     assert got[1][0] != "old" and got[1][1:] == ("OLD", 0)
+
+
+def test_suite_stores_its_verdict(spark):
+    results = jobs.quality_suite(spark, data_dir("sf0.001")).collect()
+    passed = sum(r.success for r in results)
+    stored = jobs.table_store(spark).current("quality_verdict").collect()
+    assert [tuple(r) for r in stored] == [(passed, 4, passed == 4)]
