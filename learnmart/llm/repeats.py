@@ -27,6 +27,7 @@ def chunk_ends(data: np.ndarray, starts: np.ndarray, bits: int = 5) -> np.ndarra
 
     The hash covers 16 bytes: ``h = 2 h + gear[byte]``, read where it no longer
     depends on older ones. Chunks average ``2 ** bits`` bytes and never part a character.
+    None ends in a text's first 15 bytes, where the hash would reach into the text before.
     """
     if not len(data):
         return np.zeros(0, np.int64)
@@ -35,6 +36,8 @@ def chunk_ends(data: np.ndarray, starts: np.ndarray, bits: int = 5) -> np.ndarra
         h[k:] = h[k:] + (h[:-k] << np.uint32(k))
     cut = (h & np.uint32(((1 << bits) - 1) << (16 - bits))) == 0
     cut[:-1] &= (data[1:] & 0xC0) != 0x80
+    early = (starts[:-1, None] + np.arange(15)).ravel()
+    cut[early[early < len(data)]] = False
     ends = np.flatnonzero(cut) + 1
     return np.union1d(ends, starts[1:][np.diff(starts) > 0])
 
