@@ -442,7 +442,7 @@ def merge_order_updates(spark: SparkSession, source_dir: str,
                         cutoff: str = "2024-10-01 00:00:00") -> DataFrame:
     """Current orders before ``cutoff`` merged with the later order rows."""
     feed, store = _wh(spark, source_dir).raw("ods_orders"), table_store(spark)
-    early = F.col("create_time") < ts_literal(cutoff)
+    early = F.coalesce(F.col("create_time") < ts_literal(cutoff), F.lit(False))  # rows without a time come later
     versions, rejects = raw.latest_orders(feed.filter(early))
     versions = store.replace(versions, "order_versions")
     merged, _, late_rejects = merges.merge_orders(versions, feed.filter(~early))
@@ -455,7 +455,7 @@ def merge_student_versions(spark: SparkSession, source_dir: str,
                            cutoff: str = "2024-10-01 00:00:00") -> DataFrame:
     """Current students before ``cutoff`` merged with the later versions."""
     feed, store = _wh(spark, source_dir).raw("ods_students"), table_store(spark)
-    early = F.col("update_time") < ts_literal(cutoff)
+    early = F.coalesce(F.col("update_time") < ts_literal(cutoff), F.lit(False))  # rows without a time come later
     target, rejects = raw.load_students(feed.filter(early))
     merged, late_rejects = merges.merge_students(store.replace(target, "ods_students"), feed.filter(~early))
     store.replace(rejects.unionByName(late_rejects), "quarantine_ods_students")

@@ -125,6 +125,16 @@ def test_student_merge_equals_full_load(spark, cutoff):
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
 
 
+@pytest.mark.parametrize("table, time, load, merge", [
+    ("ods_orders", "create_time", raw.load_orders, jobs.merge_order_updates),
+    ("ods_students", "update_time", raw.load_students, jobs.merge_student_versions)])
+def test_merges_keep_rows_without_a_time(spark, tmp_path, table, time, load, merge):
+    feed = read_table(spark, data_dir("odd"), table)
+    feed.withColumn(time, F.when(F.xxhash64(*feed.columns) % 3 != 0, F.col(time))).write.parquet(f"{tmp_path}/{table}.parquet")
+    full, merged = load(read_table(spark, str(tmp_path), table))[0], merge(spark, str(tmp_path))
+    assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
+
+
 def test_assign_keys_dense_and_ordered(spark):
     df = spark.range(0, 1000).select((F.col("id") * 7 % 1000).alias("v"))
     got = assign_keys(df, ["v"], "k", 1, partitions=5).collect()
