@@ -16,6 +16,7 @@ from learnmart.llm.components import shared_folder
 from learnmart.llm.contamination import contaminated
 from learnmart.llm.language import fit_language_model, identify_language
 from learnmart.llm.lines import duplicate_lines
+from learnmart.llm.minhash import near_duplicates
 from learnmart.llm.nearest import nearest_neighbours
 from learnmart.llm.packing import pack_documents
 from learnmart.llm.quality import QualityModel, score_quality
@@ -94,3 +95,8 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every passage that an earlier place holds too, with that place."""
     return repeated_spans(read_table(spark, source_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of every document among those that share 80 % or more of their four-word shingles."""
+    return near_duplicates(read_table(spark, source_dir, "documents"), words=4, percent=80)
