@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from learnmart.functions.columns import ts_literal
 from learnmart.functions.masking import mask_email_keep_length, mask_phone_strict
 from learnmart.functions.runtime import DEFAULT_AS_OF
-from learnmart.plans import approx, contracts, hierarchy, merges, quality, raw, reports, synth
+from learnmart.plans import approx, contracts, courses, hierarchy, ingest, merges, quality, raw, replicas, reports, students, synth
+from learnmart.plans.incremental import SUMMARY_KEYS, IncrementalRefresh
 from learnmart.plans.refresh import (DETAIL_TABLES, DIM_TABLES, MART_TABLES, RAW_TABLES,
                                      SUMMARY_TABLES, Refresh, new_run_id)
 from learnmart.plans.summary import CORRECTED
 from learnmart.plans.warehouse import Warehouse
 from learnmart.session import warehouse_root
+from learnmart.sources.buckets import BucketTables
 from learnmart.sources.store import TableStore
 
 
@@ -130,8 +132,14 @@ def build_student_summary_corrected(spark: SparkSession, source_dir: str) -> Dat
 
 
 def build_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Dated orders by day, place, category and payment method."""
-    return table_store(spark).replace(_wh(spark, source_dir).order_summary, "dws_order_summary")
+    """Dated orders by day, place, category and payment method.
+
+    Groups without a key value, such as those of orphan orders, are counted in ``null_groups_dws_order_summary``.
+    """
+    store = table_store(spark)
+    table = store.replace(_wh(spark, source_dir).order_summary, "dws_order_summary")
+    store.replace(quality.null_key_groups(table, SUMMARY_KEYS), "null_groups_dws_order_summary")
+    return table
 
 
 def build_course_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -267,6 +275,53 @@ def learning_trend(spark: SparkSession, source_dir: str, as_of=None, days: int =
     return reports.learning_trend(wh.learning_daily, wh.as_of, days)
 
 
+def also_bought_courses(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """For each listed course, the ``k`` others that share most buyers with it."""
+    wh = _wh(spark, source_dir)
+    return courses.also_bought(wh.orders, wh.courses, k)
+
+
+def lesson_dropoff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each lesson of the listed courses, how many students reached it and how many stopped there."""
+    wh = _wh(spark, source_dir)
+    return courses.lesson_dropoff(wh.learning, wh.courses)
+
+
+def student_learning_preferences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The category and the hour of day in which each student learns most."""
+    wh = _wh(spark, source_dir)
+    return students.learning_preferences(wh.students, wh.learning, wh.courses)
+
+
+def build_study_sessions(spark: SparkSession, source_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Learning records joined into sessions parted by more than ``gap_minutes``."""
+    return students.study_sessions(_wh(spark, source_dir).learning, gap_minutes)
+
+
+def buyer_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct buyers per period and place, all from the stored monthly sketches."""
+    wh = _wh(spark, source_dir)
+    return approx.buyer_reach(table_store(spark).replace(approx.buyers_by_month(wh.orders, wh.students), "buyers_by_month"))
+
+
+# Students over time ----------------------------------------------------------
+
+def build_student_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every student's profiles with their periods of validity."""
+    return table_store(spark).replace(students.student_history(_wh(spark, source_dir).raw("ods_students")), "student_history")
+
+
+def order_profile_at_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order with the profile its student had at that time."""
+    wh = _wh(spark, source_dir)
+    return students.orders_with_profile(wh.orders, students.student_history(wh.raw("ods_students")))
+
+
+def resolve_duplicate_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The person behind every student account, by shared e-mail addresses and phones."""
+    return students.duplicate_accounts(_wh(spark, source_dir).students)
+
+
 # Refreshes ------------------------------------------------------------------
 
 def _refresh(spark, source_dir, as_of=None, run_id=None, root=None):
@@ -314,6 +369,15 @@ def resume_refresh_warehouse(spark: SparkSession, source_dir: str, run_id: str,
     return _refresh(spark, source_dir, as_of, run_id, root).run(resume=True)
 
 
+def incremental_refresh_warehouse(spark: SparkSession, source_dir: str, since, base_run: str, as_of=None,
+                                  run_id=None, root=None) -> DataFrame:
+    """Take in the feed rows updated at ``since`` or later; report rows and changes per table.
+
+    Starts from the last incremental run under ``root``, else from the full refresh ``base_run``.
+    """
+    return IncrementalRefresh(spark, source_dir, root or warehouse_root(spark), run_id or new_run_id(as_of), since, base_run, as_of).run()
+
+
 # Quality ---------------------------------------------------------------------
 
 def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -425,15 +489,26 @@ def validate_envelope(spark: SparkSession, source_dir: str) -> DataFrame:
     return contracts.validate_envelope(_wh(spark, source_dir).raw("source_records"))
 
 
-def contract_gate(spark: SparkSession, source_dir: str, max_bad_pct=5, enforce: bool = False,
-                  out_dir=None) -> DataFrame:
-    """Split records into accepted and quarantine tables; failures per rule.
+def contract_gate(spark: SparkSession, source_dir: str, max_bad_pct=5, enforce: bool = True) -> DataFrame:
+    """Split records into accepted and quarantined ones and store the batch verdict; failures per rule.
 
-    With ``enforce`` the job raises when the bad share exceeds ``max_bad_pct``.
+    With ``enforce`` the job then raises if more than ``max_bad_pct`` percent are bad.
     """
-    base = out_dir or f"{warehouse_root(spark)}/contract_gate/{new_run_id()}"
-    return contracts.contract_gate(_wh(spark, source_dir).raw("source_records"),
-                                   f"{base}/accepted", f"{base}/quarantine", max_bad_pct, enforce)
+    return contracts.contract_gate(_wh(spark, source_dir).raw("source_records"), table_store(spark), max_bad_pct, enforce)
+
+
+def contract_gate_report(spark: SparkSession, source_dir: str, max_bad_pct=5) -> DataFrame:
+    """The contract gate for batches known to be bad: it stores and reports the same, but lets them pass."""
+    return contract_gate(spark, source_dir, max_bad_pct, enforce=False)
+
+
+def ingest_order_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append contract-valid order records to the order feed as typed rows, which are returned; misfits are quarantined."""
+    rows, misfits = ingest.order_rows(_wh(spark, source_dir).raw("source_records"))
+    store = table_store(spark)
+    store.append(rows, "order_feed", ["ingest_id"])
+    store.append(misfits, "quarantine_order_feed", ["ingest_id"])
+    return rows
 
 
 # Merges ----------------------------------------------------------------------
@@ -462,6 +537,16 @@ def merge_student_versions(spark: SparkSession, source_dir: str,
     return store.replace(merged, "ods_students")
 
 
+def sync_orders_replica(spark: SparkSession, source_dir: str, range_size: int = 100) -> DataFrame:
+    """Bring the delivered copy of the orders in line with the current ones and store it; changes per range of order ids."""
+    wh = _wh(spark, source_dir)
+    tables = BucketTables(spark, f"{warehouse_root(spark)}/replicas")
+    tables.replace(wh.raw("orders_replica"), "orders_replica", ["order_id"], range_size)
+    changes = replicas.sync_copy(tables, "orders_replica", wh.orders, "order_id", range_size)
+    tables.commit()
+    return changes
+
+
 # Hierarchies, approximations, synthetic tables -------------------------------
 
 def resolve_hierarchy_paths(spark: SparkSession, source_dir: str) -> DataFrame:

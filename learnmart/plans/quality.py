@@ -6,11 +6,12 @@ only the summary rows ever reach the Spark driver.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from learnmart.operators.diff import (CHECK_COLUMNS, check_row, count_reconciliation, diff_stats,
                                       table_diff)
@@ -215,28 +216,31 @@ def reconcile_amounts(wh, mode: str = "legacy") -> DataFrame:
                       (diff == 0).alias("success"))
 
 
-HISTORY_COLUMNS = ("run_id", "run_date", "check_name", "success", "diff_count", "diff_percent",
-                   "source_count", "target_count")
+HISTORY = "run_id string, run_date date, check_name string, success boolean, diff_count bigint, diff_percent decimal(18,2), source_count bigint, target_count bigint"
+HISTORY_COLUMNS = tuple(c.split()[0] for c in HISTORY.split(", "))
 
 
 def append_history(results: DataFrame, history_path: str, run_id: str, run_date) -> None:
-    """Store one run's check rows in a history partitioned by run id.
+    """Store one run's check rows in a history partitioned by run date and run.
 
-    Only the partition of this run is replaced (dynamic partition overwrite),
-    so re-running a ``run_id``, on whatever date, replaces its rows and other
-    runs stay as they are.
+    Only this run's partition is replaced (dynamic partition overwrite). Where a
+    run is repeated on another date, the rows written last count.
     """
     from learnmart.functions.columns import date_literal
-    batch = results.select(F.lit(run_id).alias("run_id"),
-                           date_literal(run_date).alias("run_date"),
-                           *HISTORY_COLUMNS[2:])
-    (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(history_path))
+    batch = results.select(F.lit(run_id).alias("run_id"), date_literal(run_date).alias("run_date"), *HISTORY_COLUMNS[2:],
+                           F.lit(time.time_ns()).alias("written"))
+    (batch.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_date", "run_id").parquet(history_path))
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
-    stored = spark.read.parquet(history_path).schema
-    # A run id such as 007 is text, whatever its folder's name looks like.
-    typed = StructType([StructField(f.name, StringType() if f.name == "run_id" else f.dataType) for f in stored])
-    return spark.read.schema(typed).parquet(history_path).select(*HISTORY_COLUMNS)
+    """The rows of every run, as last written."""
+    rows = spark.read.schema(f"{HISTORY}, written bigint").parquet(history_path)
+    return rows.join(rows.groupBy("run_id").agg(F.max("written").alias("written")), ["run_id", "written"]).select(*HISTORY_COLUMNS)
 
+
+def null_key_groups(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``(key_name, null_groups, order_count)``: groups of an order summary whose key is null, as orphan orders give."""
+    found = F.explode(F.array(*[F.struct(F.lit(k).alias("key_name"), F.col(k).isNull().alias("missing")) for k in keys]))
+    return summary.select(found.alias("k"), "order_count").groupBy("k.key_name").agg(
+        F.count_if("k.missing").alias("null_groups"), F.coalesce(F.sum(F.when(F.col("k.missing"), F.col("order_count"))), F.lit(0)).alias("order_count"))

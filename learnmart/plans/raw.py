@@ -15,6 +15,8 @@ from learnmart.operators.dedup import latest_version, split_by_rules
 from learnmart.sources.schemas import NOT_NULL, RAW_KEYS, TEXT_LIMITS
 
 
+DUPLICATE_NUMBER = "order_no:duplicate order_no"  # why an order without its own number is rejected
+
 # What makes one version of a row newer than another. A pending and a settled
 # order may share their update time; the higher status is the later one.
 VERSION_ORDER = {"ods_orders": ("update_time", "order_status")}
@@ -77,7 +79,7 @@ def unique_order_numbers(latest: DataFrame) -> tuple[DataFrame, DataFrame]:
     winners = latest.groupBy("order_no").agg(F.min("order_id").alias("order_id"))
     current = latest.join(winners, ["order_no", "order_id"], "left_semi").select(*cols)
     dupes = (latest.join(winners, ["order_no", "order_id"], "left_anti").select(*cols)
-             .withColumn("reasons", F.array(F.lit("order_no:duplicate order_no"))))
+             .withColumn("reasons", F.array(F.lit(DUPLICATE_NUMBER))))
     return current, dupes
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (coalescing small shuffle
 # partitions, splitting skewed join partitions, and converting joins to
@@ -70,8 +70,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Let DataFrames be checkpointed: in the cluster's shared folder, or in a new
-    temporary one where a local session names none."""
+    temporary one where a local session names none. On a cluster that is an error."""
     context = spark.sparkContext
     if not context.getCheckpointDir():
-        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None)
-                                 or tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        local = tempfile.mkdtemp(prefix="run-", dir="/tmp") if context.master.startswith("local") else None
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or local or checkpoint_dir(spark))
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and read it back from a reliable checkpoint, which outlives lost executors."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

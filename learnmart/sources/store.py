@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+def time_id() -> str:
+    """A run id that sorts after all earlier ones."""
+    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+
+
 class TableStore:
     """Versioned tables under ``root``.
 
@@ -68,7 +73,7 @@ class TableStore:
 
         Readers of an earlier version are not disturbed, so ``df`` may itself read ``name``.
         """
-        run_id = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+        run_id = time_id()
         self.write(df, name, run_id)
         self.record(name, run_id)
         return self.read(name, run_id)
@@ -82,3 +87,23 @@ class TableStore:
         if not self.is_complete(name, run_id):
             raise FileNotFoundError(f"table {name} has no complete version for run {run_id}")
         return self.spark.read.parquet(self.path(name, run_id))
+
+    def appended(self, name: str) -> DataFrame | None:
+        """All rows ever appended to ``name``, if there are any."""
+        try:
+            runs = self.spark.read.parquet(f"{self.root}/_commits/{name}").select("run_id").collect()
+        except AnalysisException:
+            return None
+        return self.spark.read.parquet(*[self.path(name, r) for (r,) in sorted(runs) if self.is_complete(name, r)])
+
+    def append(self, rows: DataFrame, name: str, keys: list[str]) -> DataFrame:
+        """Add the rows whose ``keys`` the table doesn't hold yet; returns the whole table.
+
+        A repeated or restarted run therefore adds nothing twice.
+        """
+        old = self.appended(name)
+        fresh = rows if old is None else rows.join(old.select(*keys), keys, "left_anti").select(*rows.columns)
+        run_id = time_id()
+        self.write(fresh, name, run_id)
+        self.record(name, run_id)
+        return self.appended(name)

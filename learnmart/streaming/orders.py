@@ -4,26 +4,27 @@ Order versions arrive as files in a landing folder. Each micro-batch is
 merged into the stored order versions with the same latest-version rule the
 batch loader uses, so after the whole stream the current table equals a
 full load, however late, repeated or reordered the versions came. The
-daily mart is then recomputed only for the order dates the batch touched.
+current orders that changed name the days whose figures are computed anew.
 
-Every batch writes new table versions named by its batch id, and Spark's
-checkpoint records which batches are committed: a batch replayed after a
-failure rewrites the same versions, so nothing is lost or counted twice.
+A batch rewrites only the buckets it touches and commits all tables at once,
+under its batch id. A batch replayed after a failure starts from the state
+before it, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnmart.plans import detail, marts, merges, summary
+from learnmart.operators.changes import both_sides, row_changes
+from learnmart.operators.dedup import split_by_rules
+from learnmart.plans import detail, marts, summary
+from learnmart.plans.incremental import VERSIONS, merge_versions, renumbered_orders
 from learnmart.session import checkpoint_dir
-from learnmart.sources.schemas import ORDERS
-from learnmart.sources.store import TableStore
+from learnmart.sources.buckets import BucketTables
+from learnmart.sources.schemas import NOT_NULL, ORDERS, TEXT_LIMITS
 
-VERSIONS, CURRENT, REJECTS, DAILY = "order_versions", "current_orders", "order_rejects", "order_daily"
+CURRENT, REJECTS, DAILY = "current_orders", "order_rejects", "order_daily"
 DAILY_COLUMNS = ("dt", "order_count", "paid_order_count", "total_gmv", "paid_gmv",
                  "total_discount", "avg_order_amount", "avg_paid_amount", "cancel_order_count",
                  "cancel_rate")
@@ -31,15 +32,6 @@ UPSERT_COLUMNS = ("order_id", "order_no", "student_id", "course_id", "order_amou
                   "paid_amount", "order_status", "update_time")
 
 
-def _run_id(batch_id: int) -> str:
-    return f"{batch_id:012d}"
-
-
-def latest_complete(store: TableStore, name: str, before: int | None = None) -> str | None:
-    """Run id of the newest complete version written by a batch before ``before``."""
-    return store.latest(name, None if before is None else _run_id(before))
-
-
 class OrderStreamSink:
     """``foreachBatch`` target that merges order versions and refreshes the mart.
 
@@ -53,65 +45,40 @@ class OrderStreamSink:
         self.students = students
         self.courses = courses
         self.run_ts = run_ts
-        self._last: tuple[int, str] | None = None
-
-    def _previous(self, store: TableStore, batch_id: int) -> str | None:
-        # The batch this sink committed just before is the usual answer; after
-        # a restart the stored run record is consulted instead.
-        if self._last and self._last[0] == batch_id - 1:
-            return self._last[1]
-        return latest_complete(store, VERSIONS, batch_id)
+        self._last: tuple[int, BucketTables] | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        store = TableStore(spark, self.root)
-        prev = self._previous(store, batch_id)
-        versions = (store.read(VERSIONS, prev) if prev
-                    else spark.createDataFrame([], ORDERS))
+        run_id = f"{batch_id:012d}"
+        # The batch committed just before is the usual start; after a restart the stored state is read.
+        after_last = self._last is not None and self._last[0] == batch_id - 1
+        tables = self._last[1] if after_last else BucketTables(batch.sparkSession, self.root)
+        self._last = None
+        if not after_last and not tables.load(before=run_id):
+            nothing = batch.sparkSession.createDataFrame([], ORDERS)
+            tables.replace(nothing, VERSIONS, ["order_id"])
+            tables.replace(nothing, CURRENT, ["order_id"])
         batch = batch.persist()
-        merged = None
         try:
-            merged, current, rejects = merges.merge_orders(versions, batch)
-            # Persisting the merge lets the current table, the rejects and the
-            # mart reuse it instead of each recomputing it.
-            merged = merged.persist()
-            rid = _run_id(batch_id)
-            jobs = [lambda: store.write(rejects, REJECTS, rid),
-                    lambda: store.write(current, CURRENT, rid)]
-            if self.students is not None:
-                jobs.append(lambda: self._refresh_daily(store, versions, current, batch, prev, rid))
-            with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-                for f in [pool.submit(j) for j in jobs]:
-                    f.result()
-            # The versions table is written last and its run recorded: once it
-            # is complete, every table of this batch is.
-            store.write(merged, VERSIONS, rid)
-            store.record(VERSIONS, rid)
+            good, bad = split_by_rules(batch, NOT_NULL["ods_orders"], TEXT_LIMITS["ods_orders"])
+            changes, lost = renumbered_orders(tables, merge_versions(tables, VERSIONS, good, "ods_orders"), CURRENT)
+            bad.unionByName(lost).write.mode("overwrite").parquet(f"{self.root}/{REJECTS}/run={run_id}")
         finally:
             batch.unpersist()
-            if merged is not None:
-                merged.unpersist()
-        self._last = (batch_id, rid)
-
-    def _refresh_daily(self, store, old_versions, current, batch, prev, rid) -> None:
-        # Days whose figures may change: every date the batch's orders had or
-        # now have, including orders sharing an order number with the batch.
-        keys = batch.select("order_id", "order_no")
-        touched = (old_versions.unionByName(batch.select(*old_versions.columns))
-                   .join(keys.select("order_id").distinct(), "order_id", "left_semi")
-                   .unionByName(old_versions.join(keys.select("order_no").distinct(), "order_no",
-                                                  "left_semi")))
-        days = (touched.select(F.to_date("order_time").alias("dt"))
-                .filter(F.col("dt").isNotNull()).distinct())
-        od = detail.order_detail(current)
-        od_days = od.join(F.broadcast(days.withColumnRenamed("dt", "order_date")), "order_date",
-                          "left_semi")
-        fresh = marts.order_daily(summary.order_summary(od_days, self.students, self.courses),
-                                  self.run_ts).select(*DAILY_COLUMNS)
-        if prev and store.is_complete(DAILY, prev):
-            kept = store.read(DAILY, prev).join(F.broadcast(days), "dt", "left_anti")
-            fresh = kept.unionByName(fresh)
-        store.write(fresh, DAILY, rid)
+        if self.students is not None:
+            self._refresh_daily(tables, changes)
+        tables.commit(run_id)
+        self._last = (batch_id, tables)
+
+    def _refresh_daily(self, tables: BucketTables, changes: DataFrame) -> None:
+        """Compute the days anew that a changed order had or has."""
+        days = F.broadcast(tables.hold(both_sides(changes, "order_time").select(F.to_date("order_time").alias("dt"))
+                                  .filter("dt is not null").distinct()))  # bounded by the calendar
+        orders = detail.order_detail(tables.read(CURRENT)).join(days.withColumnRenamed("dt", "order_date"), "order_date", "left_semi")
+        fresh = marts.order_daily(summary.order_summary(orders, self.students, self.courses), self.run_ts).select(*DAILY_COLUMNS)
+        if DAILY not in tables:
+            tables.replace(fresh, DAILY, ["dt"])
+        else:
+            tables.merge(tables.hold(row_changes(tables.read(DAILY).join(days, "dt", "left_semi"), fresh, ["dt"])), DAILY)
 
 
 def start_order_stream(spark: SparkSession, landing_dir: str, root: str, checkpoint: str | None,
@@ -142,12 +109,11 @@ def start_order_stream(spark: SparkSession, landing_dir: str, root: str, checkpo
 
 
 def final_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The newest complete version of a stream-maintained table."""
-    store = TableStore(spark, root)
-    rid = latest_complete(store, VERSIONS)
-    if rid is None:
+    """A stream-maintained table as the newest complete batch left it."""
+    tables = BucketTables(spark, root)
+    if not tables.load():
         raise FileNotFoundError(f"no complete batch under {root}")
-    return store.read(name, rid)
+    return tables.read(name)
 
 
 def order_daily_from_stream(spark: SparkSession, root: str) -> DataFrame:

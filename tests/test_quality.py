@@ -102,10 +102,18 @@ def test_history_is_idempotent_per_run(spark, scratch):
     results = quality.run_suite(spark, quality.suite_checks(wh))
     quality.append_history(results, path, "r1", "2024-02-10")
     quality.append_history(results, path, "r2", "2024-02-11")
-    quality.append_history(results, path, "r1", "2024-02-10")
+    quality.append_history(results, path, "007", "2024-02-11")
+    quality.append_history(results, path, "r1", "2024-02-12")
     hist = quality.read_history(spark, path)
-    assert hist.count() == 8
-    assert {r.run_id for r in hist.select("run_id").distinct().collect()} == {"r1", "r2"}
+    assert hist.count() == 12
+    assert {(r.run_id, str(r.run_date)) for r in hist.select("run_id", "run_date").distinct().collect()} == {
+        ("r1", "2024-02-12"), ("r2", "2024-02-11"), ("007", "2024-02-11")}
+
+
+def test_orphan_orders_are_counted_by_missing_key(spark):
+    rows = spark.createDataFrame([(None, None, 3), ("P", None, 2), ("P", "C", 9)], "province string, city string, order_count bigint")
+    got = {tuple(r) for r in quality.null_key_groups(rows, ["province", "city"]).collect()}
+    assert got == {("province", 1, 3), ("city", 2, 5)}
 
 
 def test_rejects_by_reason_counts_every_rejected_row(spark):
