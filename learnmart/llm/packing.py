@@ -16,27 +16,30 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from learnmart.llm.batches import slices, utf8
+from learnmart.llm.batches import flat, slices, utf8
 from learnmart.llm.components import keep
 
 
 class WordEncoder:
     """Token ids of texts, remembering those of frequent words.
 
-    The tokenizer never joins characters across a space, so a text's ids are
-    those of its space-separated words end to end. Words met first, which are
-    the frequent ones, stay known; the memory for them is bounded. New words
-    of ASCII and Latin-1 letters are lower-cased and split here by the
-    tokenizer's own pattern, which is much faster; all others go through the
-    tokenizer whole.
+    The tokenizer never joins characters across white space, so a text's ids
+    are those of its words end to end. Arrow splits the texts and numbers their
+    distinct words, so that Python looks up each word once per batch. Words met
+    first, which are the frequent ones, stay known; the memory for them is
+    bounded. New words of ASCII and Latin-1 letters are lower-cased and split
+    here by the tokenizer's own pattern, which is much faster; all others go
+    through the tokenizer whole.
     """
 
     NORMAL = ["NFC", "Replace", "Lowercase"]
@@ -46,7 +49,7 @@ class WordEncoder:
     def __init__(self, definition: str, remember: int = 800_000):
         self.tokenizer, rules = Tokenizer.from_str(definition), json.loads(definition)
         self.remember = remember
-        self.words: dict[str, bytes] = {}
+        self.words: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {}
         self.pattern = None
         normal = [n["type"] for n in (rules["normalizer"] or {}).get("normalizers", [])]
@@ -56,24 +59,29 @@ class WordEncoder:
             letters = [chr(c) for c in range(0x21, 0x100) if not self.OTHER.match(chr(c))]
             self.letters = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters}
 
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        words = [t.split(" ") for t in texts]
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all UTF-8 ``texts`` end to end, and where each text's ids start (one more at the end)."""
+        words = pc.ascii_split_whitespace(texts.cast(pa.large_string(), safe=False))
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.cast(pa.large_binary()).to_pylist()
         known = self.words
-        found = self._ids(list({w for some in words for w in some if w not in known}))
-        if len(known) < self.remember:
-            known |= found
-            found = {}
-        for some in words:
-            ids = [known[w] if w in known else found[w] for w in some] if found else [known[w] for w in some]
-            yield np.frombuffer(b"".join(ids), "<u4")
-
-    def _ids(self, words: list[str]) -> dict[str, bytes]:
+        ids = [known.get(w) for w in distinct]
+        new = [n for n, found in enumerate(ids) if found is None]
+        for n, found in zip(new, self._ids([distinct[n].decode("utf-8", "replace") for n in new]), strict=True):
+            ids[n] = found
+            if len(known) < self.remember:
+                known[distinct[n]] = found
+        data, at = flat(pa.array(ids, pa.large_binary()).take(coded.indices))
+        return data.view("<u4"), at[words.offsets.to_numpy() - words.offsets[0].as_py()] // 4
+
+    def _ids(self, words: list[str]) -> list[bytes]:
         other = self.OTHER.search
-        plain = [w for w in words if not other(w)] if self.pattern else []
-        found, parts, ids = {}, self.parts, []
+        long_way = [n for n, w in enumerate(words) if not self.pattern or other(w)]
+        skip, found, parts, ids = set(long_way), [b""] * len(words), self.parts, []
         # A NUL, which no plain word holds, marks the end of each.
+        plain = [n for n in range(len(words)) if n not in skip]
         ends = iter(plain)
-        for part in self.pattern.findall(" \0 ".join([*plain, ""]).lower()) if plain else []:
+        for part in self.pattern.findall(" \0 ".join([*(words[n] for n in plain), ""]).lower()) if plain else []:
             if part == "\0":
                 found[next(ends)] = b"".join(ids)
                 ids = []
@@ -85,9 +93,9 @@ class WordEncoder:
                 if len(parts) < self.remember // 2:
                     parts[part] = known
             ids.append(known)
-        rest = [w for w in words if w not in found]
-        for w, e in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
-            found[w] = np.array(e.ids, "<u4").tobytes()
+        whole = self.tokenizer.encode_batch_fast([words[n] for n in long_way], add_special_tokens=False)
+        for n, e in zip(long_way, whole, strict=True):
+            found[n] = np.array(e.ids, "<u4").tobytes()
         return found
 
 
@@ -99,29 +107,44 @@ def _encoder(definition: str) -> WordEncoder:
 
 def tokenised_pieces(docs: DataFrame, tokenizer_file: str, key: str, text: str, end_id: int,
                      capacity: int) -> DataFrame:
-    """``(key, start, length, ids_crc32, doc_tokens)``: whole sequences of each document, then its rest."""
+    """``(key, start, length, ids_crc32, doc_tokens, unit, at, room)``: whole sequences of each document, then its rest.
+
+    A unit is what gets a place of its own, and takes ``room`` tokens there.
+    Rests under a 32nd of a sequence share units of an eighth: they are laid end
+    to end there, from ``at`` on, and cut where a unit is full.
+    """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
     kind = docs.schema[key].dataType.simpleString()
+    shared, short = capacity // 8, capacity // 32
+    numbers = ["start", "length", "ids_crc32", "doc_tokens", "unit", "at", "room"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
-        encoder = _encoder(definition.value)
-        for batch in slices(batches, "t"):
+        encoder, units = _encoder(definition.value), count()
+        common, filled = 0, shared  # the shared unit that is open, and its tokens so far
+        for batch in slices(batches, "t", 8 << 20):
             out: list[tuple] = []
-            texts = [t.decode("utf-8", "replace") for t in batch.column("t").to_pylist()]
-            for row, found in enumerate(encoder.encode(texts)):
-                found = np.append(found, np.uint32(end_id)).astype("<u4")
-                for start in range(0, len(found), capacity):
-                    piece = found[start:start + capacity]
-                    out.append((row, start, len(piece), zlib.crc32(piece.tobytes()), len(found)))
+            ids, ends = encoder.encode(batch.column("t"))
+            for row in range(batch.num_rows):
+                found, start = np.append(ids[ends[row]:ends[row + 1]], np.uint32(end_id)).astype("<u4"), 0
+                while start < len(found):
+                    if len(found) - start < short:
+                        if filled == shared:
+                            common, filled = next(units), 0
+                        piece, place = found[start:start + shared - filled], (common, filled, shared)
+                        filled += len(piece)
+                    else:
+                        piece = found[start:start + capacity]
+                        place = next(units), 0, len(piece)
+                    out.append((row, start, len(piece), zlib.crc32(piece.tobytes()), len(found), *place))
+                    start += len(piece)
             rows, *rest = zip(*out, strict=True)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("k").take(pa.array(rows)), *(pa.array(c, pa.int64()) for c in rest)],
-                ["k", "start", "length", "ids_crc32", "doc_tokens"])
+                [batch.column("k").take(pa.array(rows)), *(pa.array(c, pa.int64()) for c in rest)], ["k", *numbers])
 
     return docs.select(F.col(key).alias("k"), utf8(text).alias("t")).mapInArrow(
-        run, f"k {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint")
+        run, f"k {kind}, " + ", ".join(f"{n} bigint" for n in numbers))
 
 
 def nnls(a: np.ndarray, b: np.ndarray, rounds: int = 2000) -> np.ndarray:
@@ -198,13 +221,15 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", te
 
     ``end_id`` follows each document's tokens; null and empty texts have only
     that. Rests are rounded up to ``step`` tokens to choose partners, which
-    bounds the padding, and then laid end to end. Repeated rows are packed as
+    bounds the padding, and then laid end to end; the shortest are first joined
+    into larger units, which have no padding. Repeated rows are packed as
     documents of their own. Other columns are not read.
     """
     spark, steps = docs.sparkSession, capacity // step
     pieces = keep(tokenised_pieces(docs, tokenizer_file, key, text, end_id, capacity).withColumn(
-        "class", F.ceil(F.col("length") / step).cast("int")).withColumn("part", F.spark_partition_id()))
-    tally = pieces.groupBy("class", "part").agg(F.count(F.lit(1)).alias("n"))
+        "class", F.ceil(F.col("room") / step).cast("int")).withColumn("part", F.spark_partition_id()))
+    first = F.count_if(F.col("at") == 0)  # every unit has one piece that begins it
+    tally = pieces.groupBy("class", "part").agg(first.alias("n"))
     histogram = np.zeros(steps + 1, np.int64)
     for c, n in tally.groupBy("class").agg(F.sum("n")).collect():
         histogram[c] = n
@@ -218,11 +243,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", te
     runs = spark.createDataFrame(runs, "class int, low bigint, high bigint, first bigint, place int")
     before = tally.withColumn("before", F.sum("n").over(
         Window.partitionBy("class").orderBy("part")) - F.col("n")).select("class", "part", "before")
-    within = Window.partitionBy("class", "part").orderBy("k", "start", "ids_crc32")
-    numbered = pieces.withColumn("row", F.row_number().over(within) - 1).join(before, ["class", "part"]).withColumn(
+    within = Window.partitionBy("class", "part").orderBy("unit", "at")
+    numbered = pieces.withColumn("row", first.over(within) - 1).join(before, ["class", "part"]).withColumn(
         "n", F.col("row") + F.col("before"))
     placed = numbered.join(F.broadcast(runs), "class").filter("n >= low and n < high").withColumn(
         "sequence_id", F.col("first") + F.col("n") - F.col("low"))
-    earlier = Window.partitionBy("sequence_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("sequence_id").orderBy("place", "at").rowsBetween(Window.unboundedPreceding, -1)
     return placed.select(F.col("k").alias(key), "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
                          F.coalesce(F.sum("length").over(earlier), F.lit(0)).alias("offset"))
