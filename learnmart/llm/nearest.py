@@ -2,13 +2,16 @@
 
 Vectors lie in the leaves of a hierarchical k-means tree. A query walks the
 tree best bin first: a priority queue always opens the most promising node, and
-as many leaves are visited as a calibration on sampled queries needed.
+as many leaves are visited as a calibration on sampled queries needed, or more
+where those hold too few vectors.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from functools import reduce
+from math import sqrt
 
 import numpy as np
 import pandas as pd
@@ -65,18 +68,21 @@ class VectorTree:
             moving = moving[[self.children[n] is not None for n in at[moving]]]
         return np.array([self.leaf_of[n] for n in at], np.int32)
 
-    def visit(self, query: np.ndarray, leaves: int) -> list[int]:
-        """The first ``leaves`` leaves in best-bin-first order.
+    def visit(self, query: np.ndarray, leaves: int, held: np.ndarray | None = None, least: int = 0) -> list[int]:
+        """The first ``leaves`` leaves in best-bin-first order, and more until they hold ``least`` vectors.
+
+        ``held`` says how many each leaf holds.
 
         A node's promise is the inner product with its centre plus what its members' spread may add.
         """
         length = float(np.sqrt(query @ query))
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < leaves:
+        queue, found, total = [(0.0, 0)], [], 0
+        while queue and (len(found) < leaves or total < least):
             _, node = heapq.heappop(queue)
             children = self.children[node]
             if children is None:
                 found.append(self.leaf_of[node])
+                total += 0 if held is None else held[found[-1]]
                 continue
             promise = self.centers[children] @ query + length * self.spread[children] * 0.25
             for p, child in zip(promise, children, strict=True):
@@ -119,26 +125,32 @@ def nearest_neighbours(vectors: DataFrame, is_query, key: str = "vec_id", vector
     """``(query_id, rank, vec_id, score)``: the ``k`` largest inner products found for each query.
 
     ``is_query`` is a condition on ``key`` that picks the queries; every row
-    is a candidate, but for the query's own. The tree is fitted and calibrated
-    on about ``sample_rows`` vectors, all vectors are indexed. A leaf larger
-    than ``block_rows``, for example one full of equal vectors, is searched in
-    blocks. Vectors that are null, zero, or hold null or non-finite numbers
-    take no part, nor do those whose length is not the most common one; rows
-    with a null key are left out. Ties go to the smaller key.
+    is a candidate, but for the query's own. Each query gets ``k`` neighbours,
+    or all candidates if there are fewer. The tree is fitted and calibrated on
+    a sample of ``sample_rows`` vectors, or of 32 times the root of their number
+    where that is more, so that leaves grow slower than the table; all vectors
+    are indexed. A leaf larger than ``block_rows``, for example one full of
+    equal vectors, is searched in blocks. Vectors that are null, zero, or hold
+    null or non-finite numbers take no part, nor do rows with a null key.
+    Vectors of different lengths have no inner product, so each length is
+    searched apart. Ties go to the smaller key.
     """
-    spark = vectors.sparkSession
     x = F.col(vector).cast("array<double>")
     sound = F.size("x").cast("boolean") & F.forall(
         "x", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists("x", lambda v: v != 0)
     rows = vectors.select(F.col(key).cast("bigint").alias("id"), x.alias("x")).filter(
         F.col("id").isNotNull() & F.col("x").isNotNull() & sound)
-    sizes = rows.groupBy(F.size("x").alias("d")).count().orderBy(F.desc("count"), "d").limit(1).collect()
-    schema = "query_id bigint, rank int, vec_id bigint, score double"
-    if not sizes:
-        return spark.createDataFrame([], schema)
-    size, total = sizes[0]
-    rows = rows.filter(F.size("x") == size)
-    sample = np.array(rows.filter(share(3, "id") < min(1.0, sample_rows / total)).orderBy("id").select("x")
+    sizes = rows.groupBy(F.size("x").alias("d")).count().filter("count > 1").orderBy("d").collect()
+    found = [_nearest(rows.filter(F.size("x") == size), is_query, size, k, recall,
+                      max(sample_rows, 32 * sqrt(total)) / total, block_rows) for size, total in sizes]
+    return reduce(DataFrame.unionByName, found) if found else vectors.sparkSession.createDataFrame(
+        [], "query_id bigint, rank int, vec_id bigint, score double")
+
+
+def _nearest(rows: DataFrame, is_query, size: int, k: int, recall: float, sampled: float, block_rows: int) -> DataFrame:
+    """The neighbours among ``rows``, ``(id, x)``, whose vectors all have ``size`` components."""
+    spark = rows.sparkSession
+    sample = np.array(rows.filter(share(3, "id") < min(1.0, sampled)).orderBy("id").select("x")
                       .toArrow()["x"].to_pylist() or [[0.0] * size])
     tree = VectorTree(sample)
     visits = tree.calibrate(sample, k, recall)
@@ -155,11 +167,14 @@ def nearest_neighbours(vectors: DataFrame, is_query, key: str = "vec_id", vector
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = [shared.value.visit(q, visits) for q in matrix(batch.column("x"))] if batch.num_rows else []
+            leaves = [shared.value.visit(q, visits, held, k + 1) for q in matrix(batch.column("x"))] if batch.num_rows else []
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves, pa.list_(pa.int32()))],
                                              ["id", "x", "leaves"])
 
     placed = keep(rows.mapInArrow(assign, "id bigint, x array<double>, leaf int"))
+    held = np.zeros(len(tree.leaves), np.int64)
+    for leaf, n in placed.groupBy("leaf").agg(F.count_distinct("id")).collect():
+        held[leaf] = n
     asked = keep(rows.filter(is_query(F.col("id"))).mapInArrow(visit, "id bigint, x array<double>, leaves array<int>")
                  .select("id", "x", F.explode("leaves").alias("leaf")))
     # A leaf's vectors and its queries are dealt into blocks; every pair of blocks meets once.
