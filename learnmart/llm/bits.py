@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WIDTH, LANE = 60, 15  # fingerprint bits; bits of a counter, four of which share a long
+WIDTH, LANE = 60, 30  # fingerprint bits; bits of a counter, two of which share a long
 ONES = sum(1 << (LANE * k) for k in range(WIDTH // LANE))
 
 
@@ -19,13 +19,13 @@ def normalised(text: str | Column) -> Column:
 def simhash(features: DataFrame, by: list[str], feature: str) -> DataFrame:
     """``by`` and ``bits``: the SimHash of the hashed features of each group.
 
-    A bit is set if more than half of the features have it. Fifteen sums hold
-    four counters each, which is exact up to 32,767 features; beyond that
-    equal groups still have equal fingerprints, but similar ones may not.
+    A bit is set if more than half of the features have it. Thirty sums hold
+    two counters each, which is exact up to a billion features, more than the
+    words of the longest text that a column holds.
     """
     h = F.col(feature)
     counted = features.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), *(
-        F.try_sum(F.shiftrightunsigned(h, k).bitwiseAND(F.lit(ONES))).alias(f"s{k}") for k in range(LANE)))
+        F.sum(F.shiftrightunsigned(h, k).bitwiseAND(F.lit(ONES))).alias(f"s{k}") for k in range(LANE)))
     # Adding this to a counter carries into its top bit if the count exceeds half of n.
     lift = F.greatest(F.lit(0), F.lit((1 << LANE - 1) - 1) - F.floor(F.col("n") / 2)) * F.lit(ONES)
     bits = F.lit(0).cast("bigint")
