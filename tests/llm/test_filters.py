@@ -85,6 +85,15 @@ def test_lines_with_changed_words_or_letters(spark):
     assert len(alike) > 150 and got <= alike and len(got) >= 0.97 * len(alike)
 
 
+def test_near_copies_among_many_lines_that_share_a_passage(spark):
+    shared, rows = prose(500, 20), []
+    for k in range(300):
+        words = [*shared.split(), *(f"own{k}x{n}" for n in range(10))]
+        rows += [(k, " ".join(words)), (k + 1000, " ".join([*words[:-1], "zzzz"]))]
+    got = {(r.first_key, r.doc_id) for r in duplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {(k, k + 1000) for k in range(300)}
+
+
 @pytest.mark.parametrize("changed, caught", [(0, True), (1, True), (12, False)])
 def test_benchmark_passages(spark, changed, caught):
     item = prose(5, 60).split()
