@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from corpus_pipeline import drop_repeated_lines
 from learnmart.llm.contamination import contaminated
 from learnmart.llm.language import LanguageModel, identify_language
 from learnmart.llm.lines import _similar, duplicate_lines, remove_duplicate_lines
@@ -85,15 +86,25 @@ def test_lines_with_changed_words_or_letters(spark):
     assert len(alike) > 150 and got <= alike and len(got) >= 0.97 * len(alike)
 
 
-def test_near_copies_among_many_lines_that_share_a_passage(spark):
+def lines_that_share_a_passage(spark):
+    """Lines 0 to 299, different enough to stay, and a near copy of each, numbered from 1000."""
     shared, rows = prose(500, 20), []
     for k in range(300):
         words = [*shared.split(), *(f"own{k}x{n}" for n in range(10))]
         rows += [(k, " ".join(words)), (k + 1000, " ".join([*words[:-1], "zzzz"]))]
-    got = {(r.first_key, r.doc_id) for r in duplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    return spark.createDataFrame(rows, "doc_id long, text string")
+
+
+def test_near_copies_among_many_lines_that_share_a_passage(spark):
+    got = {(r.first_key, r.doc_id) for r in duplicate_lines(lines_that_share_a_passage(spark)).collect()}
     assert got == {(k, k + 1000) for k in range(300)}
 
 
+def test_corpus_loses_near_copies_among_many_similar_lines(spark):
+    left = drop_repeated_lines(spark, lines_that_share_a_passage(spark), "")
+    assert {r.doc_id for r in left.collect()} == set(range(300))
+
+
 @pytest.mark.parametrize("changed, caught", [(0, True), (1, True), (12, False)])
 def test_benchmark_passages(spark, changed, caught):
     item = prose(5, 60).split()
