@@ -12,7 +12,7 @@ import json
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
@@ -21,6 +21,8 @@ from learnmart.session import ensure_checkpoint_dir
 from learnmart.sources.store import time_id
 
 LAYOUT = "table_name string, keys array<string>, width bigint, columns string, bucket int, path string"
+WHOLE = -2  # stands for all buckets of a table that has none yet
+OLD, NEW, GONE = 0, 1, 2  # where a row comes from in a merge
 
 
 def range_number(key: str | Column, width: int) -> Column:
@@ -92,9 +94,11 @@ class BucketTables:
         return F.pmod(F.xxhash64(*(keys if width is None else [range_number(k, width) for k in keys])), F.lit(self.buckets)).cast("int")
 
     def _write(self, rows: DataFrame, name: str) -> dict[int, str]:
+        return self._save(rows.withColumn("__bucket", self._bucket(name)).repartition(self.buckets, "__bucket"), name)
+
+    def _save(self, placed: DataFrame, name: str) -> dict[int, str]:
         folder = f"{self.root}/{name}/buckets/{uuid.uuid4().hex}"
-        placed = rows.withColumn("__bucket", self._bucket(name))
-        placed.repartition(self.buckets, "__bucket").write.partitionBy("__bucket").parquet(folder)
+        placed.write.partitionBy("__bucket").parquet(folder)
         # The written folders' names say which buckets have rows.
         files = self.spark.read.schema("x int").parquet(folder).inputFiles()
         names = {f.rsplit("/", 2)[1] for f in files}
@@ -115,6 +119,14 @@ class BucketTables:
         self.keys[name], self.widths[name], self.schemas[name] = list(keys), width, rows.schema
         self.paths[name] = self._write(rows, name)
 
+    def adopt(self, path: str, schema: StructType, name: str, keys: Sequence[str]) -> None:
+        """Take the table stored at ``path`` as it is; its first change lays it out in buckets.
+
+        Until then its files belong to this state too and must stay.
+        """
+        self.keys[name], self.widths[name], self.schemas[name] = list(keys), None, schema
+        self.paths[name] = {WHOLE: path}
+
     def merge(self, changes: DataFrame, name: str) -> list[int]:
         """Apply ``row_changes`` of the table; returns the buckets that were rewritten.
 
@@ -122,11 +134,17 @@ class BucketTables:
         """
         keys = self.keys[name]
         touched = [r[0] for r in changes.select(self._bucket(name)).distinct().collect()]  # at most one per bucket
+        if touched and WHOLE in self.paths[name]:
+            touched = [WHOLE, *range(self.buckets)]
         if touched:
-            changed = changes.select(*[F.col(k).alias(f"__{k}") for k in keys])
-            old = self.read(name, touched)
-            same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
-            kept = old.join(changed, same, "left_anti")
-            fresh = self._write(kept.unionByName(changes.filter("after is not null").select("after.*")), name)
+            # Old and new rows meet in their bucket, so the table is shuffled once.
+            columns = self.schemas[name].names
+            row = F.when(F.col("after").isNull(), F.col("before")).otherwise(F.col("after"))
+            news = changes.select(row.alias("row"), F.when(F.col("after").isNull(), GONE).otherwise(NEW).alias("__state")).select("row.*", "__state")
+            placed = (self.read(name, touched).select(*columns, F.lit(OLD).alias("__state")).unionByName(news)
+                      .withColumn("__bucket", self._bucket(name)).repartition(self.buckets, "__bucket"))
+            latest = F.max("__state").over(Window.partitionBy("__bucket", *keys))
+            kept = placed.withColumn("__latest", latest).filter((F.col("__state") == F.col("__latest")) & (F.col("__state") != GONE))
+            fresh = self._save(kept.select(*columns, "__bucket"), name)
             self.paths[name] = {b: p for b, p in self.paths[name].items() if b not in touched} | fresh
         return touched

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from learnmart.functions.columns import ts_literal
+from learnmart.operators.changes import row_changes
 from learnmart.plans.incremental import IncrementalRefresh
 from learnmart.plans.refresh import ALL_TABLES, RAW_TABLES, Refresh
 from learnmart.plans.replicas import sync_copy
@@ -70,3 +71,15 @@ def test_order_freed_by_another_number_reaches_its_day(spark, scratch):
         sink(orders_df(spark, then), batch_id)
         assert {(r.dt.day, r.total_gmv) for r in order_daily_from_stream(spark, f"{scratch}/freed").collect()} == {(3, money(10)), (5, money(20))}
     assert {(r.order_id, r.order_no) for r in current_orders_from_stream(spark, f"{scratch}/freed").collect()} == {(1, "M"), (2, "N")}
+
+
+def test_merge_keeps_untouched_rows_and_null_keys(spark, scratch):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (None, "d")], "id int, v string")
+    rows.write.parquet(f"{scratch}/adopted")
+    tables = BucketTables(spark, f"{scratch}/merged", buckets=4)
+    tables.adopt(f"{scratch}/adopted", rows.schema, "t", ["id"])
+    assert tables.merge(tables.hold(row_changes(rows, rows, ["id"])), "t") == [] and same(tables.read("t"), rows)
+    after = spark.createDataFrame([(1, "a"), (3, "x"), (None, "y"), (5, "e")], rows.schema)
+    for target in (after, rows):
+        tables.merge(tables.hold(row_changes(tables.read("t"), target, ["id"])), "t")
+        assert same(tables.read("t"), target)
