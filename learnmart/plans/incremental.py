@@ -37,32 +37,58 @@ KEYS = {
     "ads_order_daily": ["dt"], "ads_student_profile": ["student_id"], "ads_course_analysis": ["course_id"],
     "ads_learning_daily": ["dt", "student_id", "course_id"],
 }
-VERSIONS = "order_versions"  # current orders and those that lost their number to a smaller id
+WAITING = "waiting_orders"  # orders whose number belongs to a smaller id
 REGION_SUMS = ("new_student_count", "total_student_count", "active_student_count", "order_count", "paid_order_count",
                "total_gmv", "paid_gmv", "learning_student_count", "total_learning_duration")
 
 
+def stored_rows(tables: BucketTables, stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``stored`` with one of the ``keys``.
+
+    Keys are looked up first, without the rest of the rows. Where few are
+    found, as with mostly new keys, no whole row has to be shuffled.
+    """
+    found = tables.hold(stored.select(*keys.columns).join(keys, keys.columns, "left_semi"))
+    return stored.join(found, keys.columns, "left_semi").select(*stored.columns)
+
+
+def version_changes(tables: BucketTables, stored: DataFrame, fresh: DataFrame, feed: str) -> DataFrame:
+    """What checked feed rows change in the latest versions ``stored``."""
+    key = list(RAW_KEYS[feed])
+    old = tables.hold(stored_rows(tables, stored.select(*fresh.columns), fresh.select(*key).distinct()))
+    return tables.hold(row_changes(old, raw.newest(old.unionByName(fresh), feed), key))
+
+
 def merge_versions(tables: BucketTables, name: str, fresh: DataFrame, feed: str) -> DataFrame:
     """Merge checked feed rows into a table of latest versions; returns what changed."""
-    key = RAW_KEYS[feed]
-    old = tables.read(name).join(fresh.select(*key).distinct(), list(key), "left_semi").select(*fresh.columns)
-    changes = tables.hold(row_changes(old, raw.newest(old.unionByName(fresh), feed), key))
+    changes = version_changes(tables, tables.read(name), fresh, feed)
     tables.merge(changes, name)
     return changes
 
 
-def renumbered_orders(tables: BucketTables, versions: DataFrame, current: str) -> tuple[DataFrame, DataFrame]:
-    """Keep one current order per number after ``versions`` changed; returns the changes and the orders left out.
+def merge_orders(tables: BucketTables, current: str, fresh: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge checked order rows and keep one current order per number; returns the changes and the orders left out.
 
     An order may give up its number, take another or free one for a larger id,
-    so all orders that have or had one of these numbers are decided anew.
+    so all orders that have or had one of these numbers are decided anew. Those
+    left out wait in a table of their own.
     """
-    numbers = both_sides(versions, "order_no")
-    old = tables.read(current).join(numbers, "order_no", "left_semi")
-    rivals = tables.hold(tables.read(VERSIONS).join(numbers, "order_no", "left_semi").select(*tables.read(VERSIONS).columns))
-    new, lost = raw.unique_order_numbers(rivals)
-    changes = tables.hold(row_changes(old.select(*new.columns), new, ["order_id"]))
+    stored = tables.read(current).unionByName(tables.read(WAITING)).select(*fresh.columns)
+    versions = version_changes(tables, stored, fresh, "ods_orders")
+    rivals = tables.hold(stored.select("order_id", "order_no").join(both_sides(versions, "order_no"), "order_no", "left_semi")
+                         .join(versions, "order_id", "left_anti").select("order_id"))
+    row = F.struct(*stored.columns)
+    decided = versions.unionByName(stored.join(rivals, "order_id", "left_semi").select("order_id", row.alias("before"), row.alias("after")))
+
+    def sides(side: str) -> tuple[DataFrame, DataFrame]:
+        rows = decided.filter(F.col(side).isNotNull()).select(f"{side}.*")
+        lost = tables.hold(raw.unique_order_numbers(rows.select("order_id", "order_no"))[1].select("order_id", "reasons"))
+        return rows.join(lost, "order_id", "left_anti"), rows.join(lost, "order_id").select(*rows.columns, "reasons")
+
+    (was, waited), (now, lost) = sides("before"), sides("after")
+    changes = tables.hold(row_changes(was, now, ["order_id"]))
     tables.merge(changes, current)
+    tables.merge(tables.hold(row_changes(waited.drop("reasons"), lost.drop("reasons"), ["order_id"])), WAITING)
     return changes, lost
 
 
@@ -83,11 +109,11 @@ class IncrementalRefresh(Refresh):
         return self.tables.read(name)
 
     def _adopt(self) -> None:
-        """Lay out the full refresh's tables in buckets, once."""
-        read = lambda name: self.store.read(name, self.base_run)
-        lost = read("quarantine_ods_orders").filter(F.array_contains("reasons", raw.DUPLICATE_NUMBER)).drop("reasons")
-        self._together([lambda n=n: self.tables.replace(read(n), n, KEYS[n]) for n in ALL_TABLES]
-                       + [lambda: self.tables.replace(read("ods_orders").unionByName(lost), VERSIONS, ["order_id"])])
+        """Start from the full refresh's tables."""
+        for name in ALL_TABLES:
+            self.tables.adopt(self.store.path(name, self.base_run), self.store.read(name, self.base_run).schema, name, KEYS[name])
+        rejected = self.store.read("quarantine_ods_orders", self.base_run)
+        self.tables.replace(rejected.filter(F.array_contains("reasons", raw.DUPLICATE_NUMBER)).drop("reasons"), WAITING, ["order_id"])
 
     @staticmethod
     def _together(steps) -> list:
@@ -113,7 +139,7 @@ class IncrementalRefresh(Refresh):
         late = rows.filter(F.coalesce(F.col("update_time") >= ts_literal(self.since), F.lit(True)))
         good, bad = split_by_rules(late, NOT_NULL[feed], TEXT_LIMITS[feed])
         if feed == "ods_orders":
-            changes, lost = renumbered_orders(self.tables, merge_versions(self.tables, VERSIONS, good, feed), feed)
+            changes, lost = merge_orders(self.tables, feed, good)
             bad = bad.unionByName(lost)
         else:
             changes = merge_versions(self.tables, feed, good, feed)

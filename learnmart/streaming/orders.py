@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from learnmart.operators.changes import both_sides, row_changes
 from learnmart.operators.dedup import split_by_rules
 from learnmart.plans import detail, marts, summary
-from learnmart.plans.incremental import VERSIONS, merge_versions, renumbered_orders
+from learnmart.plans.incremental import WAITING, merge_orders
 from learnmart.session import checkpoint_dir
 from learnmart.sources.buckets import BucketTables
 from learnmart.sources.schemas import NOT_NULL, ORDERS, TEXT_LIMITS
@@ -55,12 +55,12 @@ class OrderStreamSink:
         self._last = None
         if not after_last and not tables.load(before=run_id):
             nothing = batch.sparkSession.createDataFrame([], ORDERS)
-            tables.replace(nothing, VERSIONS, ["order_id"])
+            tables.replace(nothing, WAITING, ["order_id"])
             tables.replace(nothing, CURRENT, ["order_id"])
         batch = batch.persist()
         try:
             good, bad = split_by_rules(batch, NOT_NULL["ods_orders"], TEXT_LIMITS["ods_orders"])
-            changes, lost = renumbered_orders(tables, merge_versions(tables, VERSIONS, good, "ods_orders"), CURRENT)
+            changes, lost = merge_orders(tables, CURRENT, good)
             bad.unionByName(lost).write.mode("overwrite").parquet(f"{self.root}/{REJECTS}/run={run_id}")
         finally:
             batch.unpersist()

@@ -83,3 +83,10 @@ def test_merge_keeps_untouched_rows_and_null_keys(spark, scratch):
     for target in (after, rows):
         tables.merge(tables.hold(row_changes(tables.read("t"), target, ["id"])), "t")
         assert same(tables.read("t"), target)
+
+
+def test_order_stream_stores_each_order_once(spark, scratch):
+    sink = OrderStreamSink(f"{scratch}/once")
+    sink(orders_df(spark, [order(n, 1, 1, 10, 0, 10, 1, "01-03", order_no=no) for n, no in ((1, "N"), (2, "N"), (3, "O"))]), 0)
+    tables = BucketTables(spark, f"{scratch}/once")
+    assert tables.load() and sorted(r.order_id for name in tables.keys for r in tables.read(name).collect()) == [1, 2, 3]
