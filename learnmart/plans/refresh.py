@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from learnmart.functions.runtime import DEFAULT_AS_OF, run_timestamp
 from learnmart.plans import detail, dimensions, marts, quality, raw, summary
+from learnmart.session import held
 from learnmart.sources.store import TableStore
 from learnmart.sources.tables import read_table
 
@@ -32,7 +33,7 @@ ALL_TABLES = RAW_TABLES + DIM_TABLES + DETAIL_TABLES + SUMMARY_TABLES + MART_TAB
 LAYERS = (RAW_TABLES, DIM_TABLES, DETAIL_TABLES, SUMMARY_TABLES, MART_TABLES)
 
 _LOADERS = {"ods_students": raw.load_students, "ods_courses": raw.load_courses,
-            "ods_orders": raw.load_orders, "ods_learning_records": raw.load_learning_records}
+            "ods_orders": lambda rows: raw.load_orders(rows, held), "ods_learning_records": raw.load_learning_records}
 
 
 class Refresh:

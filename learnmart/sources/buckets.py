@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-from learnmart.session import ensure_checkpoint_dir
+from learnmart.session import held
 from learnmart.sources.store import time_id
 
 LAYOUT = "table_name string, keys array<string>, width bigint, columns string, bucket int, path string"
@@ -70,14 +70,8 @@ class BucketTables:
         (self.spark.createDataFrame(rows, LAYOUT).coalesce(1).write.mode("overwrite").parquet(f"{self.root}/layout/run={run_id or time_id()}"))
 
     def hold(self, df: DataFrame) -> DataFrame:
-        """Compute ``df`` once and read it back from files, which outlive lost executors.
-
-        Unlike a checkpoint this takes one run of the plan, and readers know the size.
-        """
-        ensure_checkpoint_dir(self.spark)
-        path = f"{self.spark.sparkContext.getCheckpointDir()}/held-{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        """``df``, computed once and read back from files."""
+        return held(df)
 
     def copy(self) -> BucketTables:
         """The same state, unaffected by later changes."""

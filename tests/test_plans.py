@@ -9,10 +9,12 @@ import pytest
 
 from learnmart import jobs
 from learnmart.plans import merges, raw, reports
+from learnmart.plans.detail import learning_detail, order_detail, student_detail
 from learnmart.plans.refresh import Refresh
-from learnmart.plans.summary import CORRECTED, LEGACY
+from learnmart.plans.summary import CORRECTED, LEGACY, region_summary
 from learnmart.plans.warehouse import Warehouse
 from learnmart.sources.tables import read_table
+from tests.builders import learning_df, order, orders_df, record, student, students_df
 from tests.conftest import data_dir
 
 LAZY_JOBS = [
@@ -70,3 +72,13 @@ def test_reports_on_stored_marts_prune_and_push_down(spark, scratch):
     assert "ReadSchema: struct<dt:date,order_count:bigint" in plan and "create_time" not in plan
     funnel = plan_text(reports.order_funnel(run.t("dwd_order_detail")))
     assert "ReadSchema: struct<order_status:tinyint,is_paid:tinyint>" in funnel
+
+
+def test_region_summary_reads_each_table_once(spark, scratch):
+    tables = []
+    for name, rows in (("s", students_df(spark, [student(1)])), ("o", orders_df(spark, [order(1, 1, 1, 10, 0, 10, 1, "01-03")])),
+                       ("l", learning_df(spark, [record(1, 1, 1, 30, 50, 0, "01-03")]))):
+        rows.write.parquet(f"{scratch}/region-{name}")
+        tables.append(spark.read.schema(rows.schema).parquet(f"{scratch}/region-{name}"))
+    plan = plan_text(region_summary(student_detail(tables[0]), order_detail(tables[1]), learning_detail(tables[2])), "simple")
+    assert plan.count("FileScan") == 3

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from learnmart import jobs
 from learnmart.plans import dimensions, raw
 from learnmart.plans.refresh import Refresh
+from learnmart.session import held
 from learnmart.sources.tables import read_table
+from tests.builders import order, orders_df
 from tests.conftest import data_dir
 
 
@@ -53,3 +55,11 @@ def test_suite_stores_its_verdict(spark):
     passed = sum(r.success for r in results)
     stored = jobs.table_store(spark).current("quality_verdict").collect()
     assert [tuple(r) for r in stored] == [(passed, 4, passed == 4)]
+
+
+def test_stored_orders_are_split_like_any_others(spark):
+    rows = orders_df(spark, [order(n, 1, 1, 10, 0, 10, 1, "01-03", order_no=no) for n, no in ((1, "N"), (2, "N"), (3, "O"), (4, "O"), (5, "P"))])
+    held_rows = []
+    for a, b in zip(raw.load_orders(rows), raw.load_orders(rows, lambda df: held_rows.append(held(df)) or held_rows[-1])):
+        assert same(a, b)
+    assert [df.count() for df in held_rows] == [5, 2]  # all orders once, then those left out
