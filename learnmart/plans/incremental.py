@@ -80,12 +80,8 @@ def merge_orders(tables: BucketTables, current: str, fresh: DataFrame) -> tuple[
     row = F.struct(*stored.columns)
     decided = versions.unionByName(stored.join(rivals, "order_id", "left_semi").select("order_id", row.alias("before"), row.alias("after")))
 
-    def sides(side: str) -> tuple[DataFrame, DataFrame]:
-        rows = decided.filter(F.col(side).isNotNull()).select(f"{side}.*")
-        lost = tables.hold(raw.unique_order_numbers(rows.select("order_id", "order_no"))[1].select("order_id", "reasons"))
-        return rows.join(lost, "order_id", "left_anti"), rows.join(lost, "order_id").select(*rows.columns, "reasons")
-
-    (was, waited), (now, lost) = sides("before"), sides("after")
+    (was, waited), (now, lost) = (raw.split_by_number(decided.filter(F.col(side).isNotNull()).select(f"{side}.*"), tables.hold)
+                                  for side in ("before", "after"))
     changes = tables.hold(row_changes(was, now, ["order_id"]))
     tables.merge(changes, current)
     tables.merge(tables.hold(row_changes(waited.drop("reasons"), lost.drop("reasons"), ["order_id"])), WAITING)
@@ -148,7 +144,7 @@ class IncrementalRefresh(Refresh):
 
     def _detail(self, name: str, changes: DataFrame, build) -> DataFrame:
         key = KEYS[name]
-        return self._update(name, self._part(name, changes.select(*key)), build(changes.filter("after is not null").select("after.*")))
+        return self._update(name, stored_rows(self.tables, self.t(name), changes.select(*key)), build(changes.filter("after is not null").select("after.*")))
 
     def run(self, report=ALL_TABLES) -> DataFrame:
         """Bring all tables up to date; returns rows and changes per table."""
