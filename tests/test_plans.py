@@ -8,10 +8,11 @@ import io
 import pytest
 
 from learnmart import jobs
+from learnmart.operators.dedup import split_by_rules
 from learnmart.plans import merges, raw, reports
 from learnmart.plans.detail import learning_detail, order_detail, student_detail
 from learnmart.plans.refresh import Refresh
-from learnmart.plans.summary import CORRECTED, LEGACY, region_summary
+from learnmart.plans.summary import CORRECTED, LEGACY, learning_summary, region_summary
 from learnmart.plans.warehouse import Warehouse
 from learnmart.sources.tables import read_table
 from tests.builders import learning_df, order, orders_df, record, student, students_df
@@ -82,3 +83,17 @@ def test_region_summary_reads_each_table_once(spark, scratch):
         tables.append(spark.read.schema(rows.schema).parquet(f"{scratch}/region-{name}"))
     plan = plan_text(region_summary(student_detail(tables[0]), order_detail(tables[1]), learning_detail(tables[2])), "simple")
     assert plan.count("FileScan") == 3
+
+
+def test_accepted_rows_get_no_reasons(spark):
+    rows = spark.createDataFrame([(1, "ab"), (2, "abcd"), (None, None), (3, None)], "k int, t string")
+    ok, bad = split_by_rules(rows, ["k"], {"t": 3})
+    assert "array" not in plan_text(ok)
+    assert sorted(r.k for r in ok.collect()) == [1, 3]
+    assert {(r.k, *r.reasons) for r in bad.collect()} == {(2, "t:max_length_3"), (None, "k:not_null")}
+
+
+def test_mean_progress_is_summed_in_longs(spark):
+    records = learning_df(spark, [record(1, 1, 1, 30, 50, 0, "01-03"), record(2, 1, 1, 30, 25, 0, "01-03")])
+    summary = learning_summary(learning_detail(records))
+    assert "sum(UnscaledValue(cast(progress" in plan_text(summary) and str(summary.first().avg_progress) == "37.50"
