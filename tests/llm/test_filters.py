@@ -7,11 +7,12 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_repeated_lines
 from learnmart.llm.contamination import contaminated
 from learnmart.llm.language import LanguageModel, identify_language
-from learnmart.llm.lines import _similar, duplicate_lines, remove_duplicate_lines
+from learnmart.llm.lines import _buckets, _outline, _possible, _similar, _units, duplicate_lines, remove_duplicate_lines
 from learnmart.llm.quality import QualityModel, score_quality
 from learnmart.llm.toxicity import ToxicityModel, score_toxicity
 
@@ -86,6 +87,21 @@ def test_lines_with_changed_words_or_letters(spark):
     assert len(alike) > 150 and got <= alike and len(got) >= 0.97 * len(alike)
 
 
+def test_lines_that_only_end_alike_share_no_bucket(spark):
+    rows = [(k, f"{' '.join(f'own{k}x{n}' for n in range(20))} that") for k in range(100)]
+    assert _buckets(spark.createDataFrame(rows, "k long, t string")).count() == 0
+
+
+def test_outlines_never_rule_out_similar_lines(spark):
+    rows = []
+    for k in range(300):
+        words = prose(k, (6, 15, 60)[k % 3]).split()
+        rows.append((" ".join(words), " ".join("zzzz" if n % (4 + k % 7) == 0 else w for n, w in enumerate(words))))
+    pairs = spark.createDataFrame(rows, "x string, y string").select(_units("x").alias("x"), _units("y").alias("y"))
+    got = {tuple(r) for r in pairs.select(_similar(0.8, F.col("x"), F.col("y")), _possible(0.8, _outline("x"), _outline("y"))).collect()}
+    assert (True, True) in got and (False, False) in got and (True, False) not in got
+
+
 def lines_that_share_a_passage(spark):
     """Lines 0 to 299, different enough to stay, and a near copy of each, numbered from 1000."""
     shared, rows = prose(500, 20), []
