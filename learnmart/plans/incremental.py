@@ -77,14 +77,19 @@ def merge_orders(tables: BucketTables, current: str, fresh: DataFrame) -> tuple[
     versions = version_changes(tables, stored, fresh, "ods_orders")
     rivals = tables.hold(stored.select("order_id", "order_no").join(both_sides(versions, "order_no"), "order_no", "left_semi")
                          .join(versions, "order_id", "left_anti").select("order_id"))
+    # The few rivals are stored whole, so that the steps below read no stored table again.
+    contested = tables.hold(stored.join(rivals, "order_id", "left_semi"))
     row = F.struct(*stored.columns)
-    decided = versions.unionByName(stored.join(rivals, "order_id", "left_semi").select("order_id", row.alias("before"), row.alias("after")))
+    decided = versions.unionByName(contested.select("order_id", row.alias("before"), row.alias("after")))
 
-    (was, waited), (now, lost) = (raw.split_by_number(decided.filter(F.col(side).isNotNull()).select(f"{side}.*"), tables.hold)
-                                  for side in ("before", "after"))
+    # Which orders were left out before is stored; only the numbers they have now are compared.
+    before, after = (decided.filter(F.col(side).isNotNull()).select(f"{side}.*") for side in ("before", "after"))
+    left_out = tables.read(WAITING).select("order_id")
+    was, waited = before.join(left_out, "order_id", "left_anti"), before.join(left_out, "order_id", "left_semi")
+    now, lost = raw.split_by_number(after, tables.hold)
     changes = tables.hold(row_changes(was, now, ["order_id"]))
     tables.merge(changes, current)
-    tables.merge(tables.hold(row_changes(waited.drop("reasons"), lost.drop("reasons"), ["order_id"])), WAITING)
+    tables.merge(tables.hold(row_changes(waited, lost.drop("reasons"), ["order_id"])), WAITING)
     return changes, lost
 
 

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from learnmart.functions.columns import ts_literal
 from learnmart.operators.changes import row_changes
-from learnmart.plans.incremental import IncrementalRefresh
+from learnmart.plans import raw
+from learnmart.plans.incremental import WAITING, IncrementalRefresh, merge_orders
 from learnmart.plans.refresh import ALL_TABLES, RAW_TABLES, Refresh
 from learnmart.plans.replicas import sync_copy
 from learnmart.sources.buckets import BucketTables
+from learnmart.sources.schemas import ORDERS
 from learnmart.sources.tables import read_table
 from learnmart.streaming.orders import OrderStreamSink, current_orders_from_stream, order_daily_from_stream
 from tests.builders import course, courses_df, money, order, orders_df, student, students_df, ts
@@ -90,3 +92,22 @@ def test_order_stream_stores_each_order_once(spark, scratch):
     sink(orders_df(spark, [order(n, 1, 1, 10, 0, 10, 1, "01-03", order_no=no) for n, no in ((1, "N"), (2, "N"), (3, "O"))]), 0)
     tables = BucketTables(spark, f"{scratch}/once")
     assert tables.load() and sorted(r.order_id for name in tables.keys for r in tables.read(name).collect()) == [1, 2, 3]
+
+
+def test_merged_orders_equal_a_full_load_and_are_decided_without_the_stored_table(spark, scratch):
+    tables = BucketTables(spark, f"{scratch}/decided", buckets=4)
+    for name in ("orders", WAITING):
+        tables.replace(spark.createDataFrame([], ORDERS), name, ["order_id"])
+    version = lambda n, no, hour, **kw: order(n, 1, 1, 10, 0, 10, 1, "01-03", order_no=no, update_time=hour and ts(f"2024-02-01 {hour:02}:00:00"), **kw)
+    # Made-up versions: repeated, without a time, and with numbers that are shared, freed and taken again.
+    batches = [[version(1, "N", 1), version(2, "N", 1), version(2, "N", 1), version(3, "O", None)],
+               [version(1, "M", 2), version(4, "M", 1), version(3, "O", 1, order_time=None)],
+               [version(2, "N", 1), version(5, "N", 3), version(4, "M", 4, payment_method=None)],
+               [version(0, "N", 1), version(1, "P", 5), version(1, "M", 3)], []]
+    seen = []
+    for batch in batches:
+        seen += batch
+        changes, lost = merge_orders(tables, "orders", orders_df(spark, batch))
+        assert not [f for df in (changes, lost) for f in df.inputFiles() if "/orders/buckets/" in f]
+        current, left_out = raw.load_orders(orders_df(spark, seen))
+        assert same(tables.read("orders"), current) and same(tables.read(WAITING), left_out.drop("reasons"))
