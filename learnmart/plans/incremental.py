@@ -138,7 +138,7 @@ class IncrementalRefresh(Refresh):
     def _load(self, feed: str) -> DataFrame:
         rows = read_table(self.spark, self.source_dir, feed)
         late = rows.filter(F.coalesce(F.col("update_time") >= ts_literal(self.since), F.lit(True)))
-        good, bad = split_by_rules(late, NOT_NULL[feed], TEXT_LIMITS[feed])
+        good, bad = split_by_rules(self.tables.hold(late), NOT_NULL[feed], TEXT_LIMITS[feed])  # one read of the whole feed
         if feed == "ods_orders":
             changes, lost = merge_orders(self.tables, feed, good)
             bad = bad.unionByName(lost)
@@ -148,8 +148,9 @@ class IncrementalRefresh(Refresh):
         return self._note(feed, changes)
 
     def _detail(self, name: str, changes: DataFrame, build) -> DataFrame:
-        key = KEYS[name]
-        return self._update(name, stored_rows(self.tables, self.t(name), changes.select(*key)), build(changes.filter("after is not null").select("after.*")))
+        """Details follow from their raw rows alone, so the stored table isn't searched for the old ones."""
+        old, new = (build(changes.filter(F.col(side).isNotNull()).select(f"{side}.*")) for side in ("before", "after"))
+        return self._update(name, old, new)
 
     def run(self, report=ALL_TABLES) -> DataFrame:
         """Bring all tables up to date; returns rows and changes per table."""
@@ -184,7 +185,7 @@ class IncrementalRefresh(Refresh):
         sd, od, ld = "dwd_student_detail", "dwd_order_detail", "dwd_learning_detail"
         moved = lambda changes, *columns: changes.filter(~F.struct(*[F.col(f"before.{c}").alias(c) for c in columns]).eqNullSafe(
             F.struct(*[F.col(f"after.{c}").alias(c) for c in columns])))
-        busy = both_sides(orders, "student_id").union(both_sides(records, "student_id"))
+        busy = self.tables.hold(both_sides(orders, "student_id").union(both_sides(records, "student_id")).distinct())
         whose = self.tables.hold(busy.union(students.select("student_id")).distinct())
         which = self.tables.hold(both_sides(orders, "course_id").union(both_sides(records, "course_id")).union(courses.select("course_id")).distinct())
 

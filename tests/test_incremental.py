@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from learnmart.functions.columns import ts_literal
 from learnmart.operators.changes import row_changes
 from learnmart.plans import raw
+from learnmart.plans.detail import student_detail
 from learnmart.plans.incremental import WAITING, IncrementalRefresh, merge_orders
 from learnmart.plans.refresh import ALL_TABLES, RAW_TABLES, Refresh
 from learnmart.plans.replicas import sync_copy
 from learnmart.sources.buckets import BucketTables
-from learnmart.sources.schemas import ORDERS
+from learnmart.sources.schemas import ORDERS, STUDENTS
 from learnmart.sources.tables import read_table
 from learnmart.streaming.orders import OrderStreamSink, current_orders_from_stream, order_daily_from_stream
 from tests.builders import course, courses_df, money, order, orders_df, student, students_df, ts
@@ -111,3 +112,21 @@ def test_merged_orders_equal_a_full_load_and_are_decided_without_the_stored_tabl
         assert not [f for df in (changes, lost) for f in df.inputFiles() if "/orders/buckets/" in f]
         current, left_out = raw.load_orders(orders_df(spark, seen))
         assert same(tables.read("orders"), current) and same(tables.read(WAITING), left_out.drop("reasons"))
+
+
+def test_refresh_reads_a_feed_once_and_builds_details_from_changes(spark, scratch):
+    root, seen = f"{scratch}/feed-once", []
+    run = IncrementalRefresh(spark, root, root, "a", "2024-02-01 00:00:00", "none")
+    run.tables.replace(spark.createDataFrame([], STUDENTS), "ods_students", ["student_id"])
+    run.tables.replace(student_detail(spark.createDataFrame([], STUDENTS)), "dwd_student_detail", ["student_id"])
+    hold, reads = run.tables.hold, []
+    run.tables.hold = lambda df: reads.append(" ".join(df.inputFiles())) or hold(df)
+    # Made-up students: repeated, without a name, and with a later version.
+    for n, rows in enumerate([[student(1), student(1), student(2, city=None), student(3, student_name=None)],
+                              [student(2, age=30, update_time=ts("2024-03-01 00:00:00")), student(4, update_time=None), student(1)]]):
+        run.source_dir, run.run_id, seen = f"{root}/{n}", f"run-{n}", seen + rows
+        students_df(spark, rows).coalesce(1).write.parquet(f"{run.source_dir}/ods_students.parquet")
+        run._detail("dwd_student_detail", run._load("ods_students"), student_detail)
+        current = raw.load_students(students_df(spark, seen))[0]
+        assert same(run.t("ods_students"), current) and same(run.t("dwd_student_detail"), student_detail(current))
+    assert sum("/ods_students.parquet/" in r for r in reads) == 2 and not any("/dwd_student_detail/" in r for r in reads)
